@@ -158,10 +158,9 @@ def preprocess_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_versioned_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the version twice (the second write replaces the first) and report what it holds."""
     root, result = _preprocessed(spark, sf_dir, "export_versioned_split")
-    processed = result.processed
-    label_cols = [c for c in processed.columns if c != "split"]
-    written = write_split(processed.select(*[f"`{c}`" for c in label_cols], "split"),
-                          "split", LABEL, root, "v1")
+    # Rewrite the version from the rows computed from the raw tables (never from
+    # the files being replaced); the second write must replace, not append.
+    written = write_split(result.table, "split", LABEL, root, "v1")
     return spark.createDataFrame([(d, *written[d]) for d in DATASETS],
                                  "dataset string, rows bigint, columns int")
 

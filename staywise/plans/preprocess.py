@@ -51,6 +51,7 @@ class FittedPreprocessing:
 @dataclass
 class PreprocessResult:
     processed: DataFrame            # id, features, label, split (read back from storage)
+    table: DataFrame                # the same rows computed from the raw tables
     stages: list[tuple[str, int, int]]
     fitted: FittedPreprocessing
     path: str
@@ -98,10 +99,10 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
     df, encoders = convert_and_encode(df, cfg, None)
     final = fill_zero(keep_numeric(df))
     features = [c for c in final.columns if c not in ("id", LABEL)]
-    split = assign_split(final.persist(), cfg.test_ratio, cfg.seed)
+    split = assign_split(final.persist(), cfg.test_ratio, cfg.seed).select(
+        "id", *[qcol(f) for f in features], LABEL, "split")
     base = version_path(root, cfg.version)
-    written = write_split(split.select("id", *[qcol(f) for f in features], LABEL, "split"),
-                          "split", LABEL, root, cfg.version)
+    written = write_split(split, "split", LABEL, root, cfg.version)
     processed = spark.read.parquet(f"{base}/processed")
     train_ids = spark.read.parquet(f"{base}/y_train").select("id", F.lit("train").alias("split"))
     test_ids = spark.read.parquet(f"{base}/y_test").select("id", F.lit("test").alias("split"))
@@ -110,7 +111,7 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
     stages.append(("test", written["y_test"][0], written["processed"][1]))
     fitted = FittedPreprocessing(cfg, imputer, encoders, features)
     save_fitted(spark, fitted, f"{base}/state")
-    return PreprocessResult(with_split, stages, fitted, base)
+    return PreprocessResult(with_split, split, stages, fitted, base)
 
 
 def preprocess_folder(spark: SparkSession, sf_dir: str, root: str,
@@ -169,7 +170,7 @@ def row_fingerprint(columns: Sequence[str] = ("city", *LISTING_COLUMNS)):
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
-def transform_raw(raw: DataFrame, fitted: FittedPreprocessing) -> DataFrame:
+def transform_raw(raw: DataFrame, fitted: FittedPreprocessing, keep=()) -> DataFrame:
     """Convert raw typed rows (id, city, snapshot columns) into the feature columns.
 
     Nothing is dropped: unlabelled, repeated and stale rows all stay.  Values
@@ -181,9 +182,10 @@ def transform_raw(raw: DataFrame, fitted: FittedPreprocessing) -> DataFrame:
     if cfg.handle_missing_values and fitted.imputer is not None:
         df = transform_hot_deck(df, fitted.imputer, draw_key=row_fingerprint())
         df = backfill_from_text(df)
-    df, _ = convert_and_encode(df, cfg, fitted.encoders)
+    carried = {"_city": F.col("city"), **{f"_keep_{k}": F.col(k) for k in keep}}
+    df, _ = convert_and_encode(df.withColumns(carried), cfg, fitted.encoders)
     present = set(df.columns)
-    cols = [F.col("id"), F.col("city")]
+    cols = [F.col("id"), F.col("_city").alias("city"), *[F.col(f"_keep_{k}") for k in keep]]
     cols += [F.coalesce(qcol(f).cast("double"), F.lit(0.0)).alias(f) if f in present
              else F.lit(0.0).alias(f) for f in fitted.features]
     return df.select(*cols)
