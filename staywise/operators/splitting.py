@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staywise.functions import unit_hash
 
 
-def test_count(n: int, ratio: float) -> int:
+def holdout_count(n: int, ratio: float) -> int:
     """ceil(ratio * n) with the product taken in double precision."""
     return int(math.ceil(float(ratio) * float(n)))
 
@@ -65,7 +65,7 @@ def assign_split(df: DataFrame, ratio: float = 0.2, seed: int = 42, key: str = "
                  salt: str = "split") -> DataFrame:
     """Add ``column``: exactly ceil(ratio * n) rows get ``first``, the others ``rest``."""
     n = df.count()
-    cut = hash_cut(df, test_count(n, ratio), seed, salt, key)
+    cut = hash_cut(df, holdout_count(n, ratio), seed, salt, key)
     return df.withColumn(column, F.when(in_first(cut, seed, salt, key), F.lit(first))
                          .otherwise(F.lit(rest)))
 
@@ -77,7 +77,7 @@ def three_way_split(df: DataFrame, test_ratio: float = 0.2, val_ratio: float = 0
     first = assign_split(df, test_ratio, seed, key, column)
     train = first.where(F.col(column) == "train")
     t = train.count()
-    cut = hash_cut(train, test_count(t, val_ratio), seed, "validation", key)
+    cut = hash_cut(train, holdout_count(t, val_ratio), seed, "validation", key)
     return first.withColumn(column, F.when(
         (F.col(column) == "train") & in_first(cut, seed, "validation", key),
         F.lit("validation")).otherwise(F.col(column)))

@@ -153,3 +153,109 @@ def stripped_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return df.select("id", *[strip_money_marks(c).alias(c) for c in RATE_COLUMNS + ["price"]])
 
 
+
+
+# --- reference SQL (DuckDB, over views named listings_la and listings_ny) -------------
+# Each statement states what the job of the same name returns; tests compare them.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def clean_token_sql(column: str) -> str:
+    """SQL expression nulling missing-value tokens of a text column."""
+    return f"CASE WHEN {column} IN ({_TOKENS_SQL}) THEN NULL ELSE {column} END"
+
+
+LISTINGS_WITH_IDS_SQL = """
+WITH la AS (SELECT *, NULL::VARCHAR AS license_, 'Los Angeles' AS city,
+                   row_number() OVER () - 1 AS id FROM listings_la),
+     ny AS (SELECT *, license AS license_, 'New York' AS city,
+                   (SELECT count(*) FROM listings_la) + row_number() OVER () - 1 AS id FROM listings_ny),
+     listings AS (
+        SELECT id, city, listing_id, name, description, host_id, host_since, host_response_time,
+               host_response_rate, host_acceptance_rate, host_is_superhost, host_listings_count,
+               host_total_listings_count, host_verifications, host_has_profile_pic, neighbourhood,
+               latitude, longitude, property_type, room_type, accommodates, bathrooms, bathrooms_text,
+               bedrooms, beds, amenities, price, minimum_nights, maximum_nights, minimum_minimum_nights,
+               maximum_minimum_nights, minimum_maximum_nights, maximum_maximum_nights,
+               minimum_nights_avg_ntm, maximum_nights_avg_ntm, estimated_occupancy_l365d, last_scraped,
+               first_review, last_review, review_scores_rating, instant_bookable, license_ AS license
+        FROM la UNION ALL BY NAME
+        SELECT id, city, listing_id, name, description, host_id, host_since, host_response_time,
+               host_response_rate, host_acceptance_rate, host_is_superhost, host_listings_count,
+               host_total_listings_count, host_verifications, host_has_profile_pic, neighbourhood,
+               latitude, longitude, property_type, room_type, accommodates, bathrooms, bathrooms_text,
+               bedrooms, beds, amenities, price, minimum_nights, maximum_nights, minimum_minimum_nights,
+               maximum_minimum_nights, minimum_maximum_nights, maximum_maximum_nights,
+               minimum_nights_avg_ntm, maximum_nights_avg_ntm, estimated_occupancy_l365d, last_scraped,
+               first_review, last_review, review_scores_rating, instant_bookable, license_ AS license
+        FROM ny)
+"""
+
+ROW_NUMBERS_SQL = LISTINGS_WITH_IDS_SQL + "SELECT id, city, listing_id FROM listings"
+
+DAY_OFFSETS_SQL = LISTINGS_WITH_IDS_SQL + "SELECT id, " + ", ".join(
+    f"CAST(CAST({clean_token_sql(c)} AS DATE) - DATE '2024-01-01' AS INTEGER) AS {c}_days_since"
+    for c in DATE_COLUMNS) + " FROM listings"
+
+FLAG_NUMBERS_SQL = LISTINGS_WITH_IDS_SQL + "SELECT id, " + ", ".join(
+    f"CASE {c} WHEN 't' THEN 1.0::DOUBLE WHEN 'f' THEN 0.0::DOUBLE END AS {c}"
+    for c in FLAG_COLUMNS) + " FROM listings"
+
+RESPONSE_TIME_CODES_SQL = LISTINGS_WITH_IDS_SQL + """
+SELECT id, CASE host_response_time WHEN 'within an hour' THEN 0.0::DOUBLE
+    WHEN 'within a few hours' THEN 1.0 WHEN 'within a day' THEN 2.0
+    WHEN 'a few days or more' THEN 3.0 END AS host_response_time FROM listings"""
+
+
+def _money_sql(column: str) -> str:
+    stripped = f"replace(replace(replace({clean_token_sql(column)}, '$', ''), ',', ''), '%', '')"
+    return f"CAST(NULLIF({stripped}, '') AS DOUBLE)"
+
+
+RATE_FRACTIONS_SQL = LISTINGS_WITH_IDS_SQL + "SELECT id, " + ", ".join(
+    f"{_money_sql(c)} / 100 AS {c}" for c in RATE_COLUMNS) + " FROM listings"
+
+PRICES_SQL = LISTINGS_WITH_IDS_SQL + f"SELECT id, {_money_sql('price')} AS price FROM listings"
+
+BATH_COUNTS_SQL = LISTINGS_WITH_IDS_SQL + f"""
+SELECT id, {clean_token_sql('bathrooms_text')} AS bathrooms_text,
+       CAST(NULLIF(regexp_extract({clean_token_sql('bathrooms_text')}, '(\\d+\\.?\\d*)', 1), '') AS DOUBLE) AS baths
+FROM listings"""
+
+BACKFILLED_BATHROOMS_SQL = LISTINGS_WITH_IDS_SQL + f"""
+SELECT id, coalesce(CASE WHEN isnan(bathrooms) THEN NULL ELSE bathrooms END,
+       CAST(NULLIF(regexp_extract({clean_token_sql('bathrooms_text')}, '(\\d+\\.?\\d*)', 1), '') AS DOUBLE))
+       AS bathrooms
+FROM listings"""
+
+LABELLED_ROWS_SQL = LISTINGS_WITH_IDS_SQL + f"""
+SELECT id, city FROM listings
+WHERE {clean_token_sql('first_review')} IS NOT NULL AND {clean_token_sql('last_review')} IS NOT NULL
+  AND review_scores_rating IS NOT NULL AND NOT isnan(review_scores_rating)"""
+
+NIGHT_VALUES_SQL = LISTINGS_WITH_IDS_SQL + " UNION ALL ".join(
+    f"SELECT id, '{c}' AS \"column\", CASE WHEN CAST({c} AS DOUBLE) <= 365 THEN CAST({c} AS DOUBLE) END "
+    f"AS value FROM listings" for c in NIGHT_COLUMNS)
+
+_ALL_COLUMNS_SQL = ", ".join(
+    clean_token_sql(c) if c in ("name", "description", "host_since", "host_response_time",
+                           "host_response_rate", "host_acceptance_rate", "host_is_superhost",
+                           "host_verifications", "host_has_profile_pic", "neighbourhood",
+                           "property_type", "room_type", "bathrooms_text", "amenities", "price",
+                           "last_scraped", "first_review", "last_review", "instant_bookable", "license")
+    else c for c in ["city", "listing_id", "name", "description", "host_id", "host_since",
+                     "host_response_time", "host_response_rate", "host_acceptance_rate",
+                     "host_is_superhost", "host_listings_count", "host_total_listings_count",
+                     "host_verifications", "host_has_profile_pic", "neighbourhood", "latitude",
+                     "longitude", "property_type", "room_type", "accommodates", "bathrooms",
+                     "bathrooms_text", "bedrooms", "beds", "amenities", "price", "minimum_nights",
+                     "maximum_nights", "minimum_minimum_nights", "maximum_minimum_nights",
+                     "minimum_maximum_nights", "maximum_maximum_nights", "minimum_nights_avg_ntm",
+                     "maximum_nights_avg_ntm", "estimated_occupancy_l365d", "last_scraped",
+                     "first_review", "last_review", "review_scores_rating", "instant_bookable",
+                     "license"])
+
+REPEAT_GROUPS_SQL = LISTINGS_WITH_IDS_SQL + f"""
+SELECT min(id) AS id, any_value(city) AS city, count(*) AS copies
+FROM listings GROUP BY {_ALL_COLUMNS_SQL}"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import parse_list
+from staywise.plans.columns import LISTINGS_WITH_IDS_SQL, clean_token_sql
 from staywise.operators.cleaning import dedupe_keep_first, drop_unlabelled
 from staywise.operators.encoders import (category_counts, count_in, distinct_levels,
                                          fold_rare, frequent_levels, list_labels,
@@ -112,3 +113,17 @@ def encode_with_foreign_vocabulary(spark: SparkSession, sf_dir: str,
                      count_in("host_verifications", labels, inside=False).alias("verifications_unseen"))
 
 
+
+
+# --- reference SQL (DuckDB, over views named listings_la and listings_ny) -------------
+
+PROPERTY_TYPE_COUNTS_SQL = LISTINGS_WITH_IDS_SQL + f"""
+SELECT pt AS property_type, count(*) AS listings
+FROM (SELECT {clean_token_sql('property_type')} AS pt FROM listings) WHERE pt IS NOT NULL GROUP BY pt"""
+
+FOLDED_PROPERTY_TYPES_SQL = LISTINGS_WITH_IDS_SQL + f"""
+, typed AS (SELECT id, {clean_token_sql('property_type')} AS pt FROM listings),
+  counts AS (SELECT pt, count(*) AS n FROM typed WHERE pt IS NOT NULL GROUP BY pt)
+SELECT id, CASE WHEN typed.pt IS NULL THEN NULL WHEN n >= 1000 THEN typed.pt ELSE 'Other' END
+       AS property_type
+FROM typed LEFT JOIN counts ON typed.pt = counts.pt"""
