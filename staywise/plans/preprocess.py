@@ -85,21 +85,26 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
                cfg: PreprocessConfig = PreprocessConfig()) -> PreprocessResult:
     """Run every stage and write version ``cfg.version`` under ``root`` (overwriting it)."""
     stages: list[tuple[str, int, int]] = []
+    cached: list[DataFrame] = []
     raw = read_listing_tables(spark, tables)
     stages.append(("loaded", raw.count(), len(raw.columns)))
     df = raw
     if cfg.drop_duplicate_rows:
         df = dedupe_keep_first(df).persist()
+        cached.append(df)
         stages.append(("deduplicated", df.count(), len(df.columns)))
     imputer = None
     if cfg.handle_missing_values:
         df, imputer = clean_rows(df, cfg)
         df = backfill_from_text(drop_unlabelled(df)).persist()
+        cached.append(df)
         stages.append(("labelled", df.count(), len(df.columns)))
     df, encoders = convert_and_encode(df, cfg, None)
     final = fill_zero(keep_numeric(df))
     features = [c for c in final.columns if c not in ("id", LABEL)]
-    split = assign_split(final.persist(), cfg.test_ratio, cfg.seed).select(
+    final = final.persist()
+    cached.append(final)
+    split = assign_split(final, cfg.test_ratio, cfg.seed).select(
         "id", *[qcol(f) for f in features], LABEL, "split")
     base = version_path(root, cfg.version)
     written = write_split(split, "split", LABEL, root, cfg.version)
@@ -111,6 +116,8 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
     stages.append(("test", written["y_test"][0], written["processed"][1]))
     fitted = FittedPreprocessing(cfg, imputer, encoders, features)
     save_fitted(spark, fitted, f"{base}/state")
+    for frame in cached:
+        frame.unpersist()
     return PreprocessResult(with_split, split, stages, fitted, base)
 
 
