@@ -50,3 +50,20 @@ def test_ingest_keeps_every_clean_row(spark, sf_small):
     bad = columns.validate_listing_rows(spark, sf_small).where(
         F.col("column").isin("last_scraped", "first_review", "last_review", "price"))
     assert bronze.count() == 605 - bad.select("id").distinct().count()
+
+
+def test_csv_snapshots_read_like_parquet(spark, sf_small, tmp_path):
+    from staywise.sources.listings import LISTING_COLUMNS, read_listing_csv, read_listings
+    parquet = read_listings(spark, sf_small)
+    tables = []
+    for city, name in [("Los Angeles", "la"), ("New York", "ny")]:
+        path = str(tmp_path / f"{name}.csv")
+        (spark.read.parquet(f"{sf_small}/listings_{name}.parquet").coalesce(1).write
+         .option("header", "true").option("escape", '"').csv(path))
+        tables.append((city, path))
+    from_csv = read_listing_csv(spark, tables)
+    cols = ["id", "city", "listing_id", "price", "amenities", "review_scores_rating"]
+    a = sorted(tuple(r) for r in parquet.select(cols).collect())
+    b = sorted(tuple(r) for r in from_csv.select(cols).collect())
+    assert len(b) == 605 and a == b
+    assert set(from_csv.columns) >= set(LISTING_COLUMNS)
