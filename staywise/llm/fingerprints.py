@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from staywise.llm.words import PLAIN, Words, chunks, mix
 
-SAMPLES = 64
+SAMPLES = 128
 
 
 def _uniform(seed: np.ndarray, number: np.uint64) -> np.ndarray:
