@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from staywise.llm.words import PLAIN, Words, chunks, mix
 
@@ -42,7 +42,7 @@ def signatures(texts: list[str | None], samples: int = SAMPLES) -> np.ndarray:
     """
     out = np.zeros((len(texts), samples), np.uint16)
     numbers = mix(np.arange(3 * samples, dtype=np.uint64)).reshape(3, samples)
-    for first, raws in chunks(texts, 4_000_000):
+    for first, raws in chunks(texts, 2_000_000):
         words = Words(raws, PLAIN)
         if not len(words):
             continue
@@ -80,12 +80,32 @@ def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
     return signed(text)
 
 
+def _samples(prints: pd.Series) -> np.ndarray:
+    """Fingerprints as one row of samples each."""
+    return np.frombuffer("".join(prints).encode(), "S4").reshape(len(prints), -1)
+
+
+def compared(text: Column, *others: Column, samples: int = SAMPLES) -> Column:
+    """A struct of the text's fingerprint and near_0, near_1 and so on: how alike it and each of
+    the other fingerprints are. The share of equal samples estimates generalised Jaccard similarity.
+    """
+    fields = [StructField("fingerprint", StringType()),
+              *(StructField(f"near_{i}", DoubleType()) for i in range(len(others)))]
+
+    @F.pandas_udf(StructType(fields))
+    def compare(texts: pd.Series, *prints: pd.Series) -> pd.DataFrame:
+        own = pd.Series(_hex(signatures(list(texts), samples)), dtype=object)
+        near = {f"near_{i}": (_samples(own) == _samples(p)).mean(axis=1) if len(own) else []
+                for i, p in enumerate(prints)}
+        return pd.DataFrame({"fingerprint": own, **near})
+
+    return compare(text, *others)
+
+
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal samples of two fingerprints: estimates generalised Jaccard similarity."""
-    pairs = [np.frombuffer("".join(x).encode(), "S4").reshape(len(x), -1) if len(x) else np.empty((0, 1))
-             for x in (a, b)]
-    return pd.Series((pairs[0] == pairs[1]).mean(axis=1))
+    """Share of equal samples of two fingerprint columns."""
+    return pd.Series((_samples(a) == _samples(b)).mean(axis=1) if len(a) else [], dtype=float)
 
 
 def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
@@ -111,17 +131,14 @@ def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) ->
                    ids.groupBy(range_of("id").alias("part")).agg(F.min("id").alias("id")).collect())
     visits = {id_: first[i - 1][0] for i, (_, id_) in enumerate(first)}
 
-    @F.pandas_udf("long")
-    def visited(id_: pd.Series) -> pd.Series:
-        return id_.map(visits).fillna(-1).astype("int64")
-
-    id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest))
-    own = docs.select("doc_id", *columns, id_.alias("_id")).withColumn("_part", range_of("_id"))
-    own = own.withColumn("_visit", visited("_id"))
-    places = F.when(F.col("_visit") < 0, F.array(F.struct(F.lit(False).alias("guest"), F.col("_part").alias("part")))
-                    ).otherwise(F.array(F.struct(F.lit(False).alias("guest"), F.col("_part").alias("part")),
-                                        F.struct(F.lit(True).alias("guest"), F.col("_visit").alias("part"))))
-    placed = own.withColumn("_place", F.explode(places)).select(
+    @F.pandas_udf("array<struct<part:bigint,guest:boolean>>")
+    def places(id_: pd.Series) -> pd.Series:
+        own = np.searchsorted(bounds, id_.to_numpy(np.int64), "right")
+        return pd.Series([[{"part": p, "guest": False}, *([{"part": visits[i], "guest": True}] if i in visits else [])]
+                          for p, i in zip(own.tolist(), id_.tolist(), strict=True)], dtype=object)
+
+    id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest)).alias("_id")
+    placed = docs.select("doc_id", *columns, id_).withColumn("_place", F.explode(places("_id"))).select(
         "doc_id", *columns, "_id", F.col("_place.guest").alias("_guest"), F.col("_place.part").alias("_part"))
     order = Window.partitionBy("_part").orderBy("_guest", "_id", *columns)
     return (placed.select("doc_id", *columns, "_guest",

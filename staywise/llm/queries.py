@@ -57,12 +57,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     half = F.floor(size / 2).cast("int")
     edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), size - half),
                                                  F.substring("next_text", F.lit(1), half)))
-    signed = edited.select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                           "fingerprint", fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-                           "next_fingerprint")
-    return signed.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    signed = edited.select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        fingerprints.compared(F.col("edited"), F.col("fingerprint")).alias("edit"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    return signed.select("doc_id", "n_chars", "edited_sha256", "fingerprint",
+                         F.col("edit.fingerprint").alias("edited_fingerprint"),
+                         F.col("edit.near_0").alias("near_edited"), "near_next")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
