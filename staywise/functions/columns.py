@@ -131,10 +131,22 @@ def parse_list(c: str | Column) -> Column:
     an empty array.
     """
     c = _col(c)
-    parsed = F.from_json(c, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.when(c.isNotNull() & c.rlike(LIST_PATTERN),
-                  F.coalesce(parsed, F.array().cast("array<string>"))
-                  ).otherwise(F.array().cast("array<string>"))
+    quoted = F.regexp_extract_all(c, F.lit(f"({_ITEM})"), F.lit(1))
+    items = F.transform(quoted, lambda q: _unescape(F.substring(q, F.lit(2), F.length(q) - 2)))
+    return F.when(c.isNotNull() & c.rlike(LIST_PATTERN), items).otherwise(F.array().cast("array<string>"))
+
+
+def _unescape(text: Column) -> Column:
+    r"""Decode ``\"``, ``\'``, ``\\`` and ``\uXXXX``; any other text stays as it is."""
+    codes = r"(?:\\u[0-9a-fA-F]{4})+"
+    parts = F.regexp_extract_all(text, F.lit(rf"({codes}|\\[\"'\\]|[^\\]+|\\)"), F.lit(1))
+
+    def decoded(part: Column) -> Column:
+        return (F.when(part.rlike(f"^{codes}$"), F.get(F.from_json(
+                    F.concat(F.lit('["'), part, F.lit('"]')), "array<string>"), 0))
+                .when(part.rlike(r"^\\[\"'\\]$"), F.substring(part, 2, 1)).otherwise(part))
+
+    return F.when(text.contains("\\"), F.array_join(F.transform(parts, decoded), "")).otherwise(text)
 
 
 def unit_hash(seed: int, salt: str, *keys: str | Column) -> Column:

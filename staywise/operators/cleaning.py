@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions import first_number
+from staywise.operators.encoders import qcol
 
 NIGHT_COLUMNS = [
     "minimum_nights", "maximum_nights", "minimum_minimum_nights", "maximum_minimum_nights",
@@ -60,7 +61,7 @@ def null_outliers(df: DataFrame, columns: Sequence[str] = NIGHT_COLUMNS,
 def keep_numeric(df: DataFrame) -> DataFrame:
     """Keep only the numeric columns (booleans, text and dates are left out)."""
     from pyspark.sql.types import NumericType
-    return df.select([f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
+    return df.select([qcol(f.name) for f in df.schema.fields if isinstance(f.dataType, NumericType)])
 
 
 def fill_zero(df: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Categorical and list encoders: vocabularies, top-k, rare folding, one/multi-hot.
 
-Fitting collects only the encoder state (levels, vocabularies), whose size is
-bounded by a parameter or by the data (a frequent set can hold at most
-rows / threshold levels); applying it is a single projection.
+Fitting collects only the encoder state (levels and vocabularies: each level becomes
+a feature, so the state is as wide as the feature table); applying it is a single projection.
 """
 
 from __future__ import annotations
@@ -16,22 +15,11 @@ from pyspark.sql import functions as F
 OTHER = "Other"
 
 
-class VocabularyTooLarge(ValueError):
-    """Raised when a fitted vocabulary exceeds its declared bound."""
-
-
-def _bounded_collect(df: DataFrame, column: str, max_levels: int, what: str) -> list:
-    rows = df.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise VocabularyTooLarge(f"{what} has more than {max_levels} levels; raise max_levels")
-    return [r[column] for r in rows]
-
-
-def list_labels(df: DataFrame, list_col: str, max_levels: int = 10_000) -> list[str]:
+def list_labels(df: DataFrame, list_col: str) -> list[str]:
     """Every distinct element of an array column, in code-point order."""
     labels = (df.select(F.explode(list_col).alias("label")).where(F.col("label").isNotNull())
               .distinct().orderBy("label"))
-    return _bounded_collect(labels, "label", max_levels, f"labels of {list_col}")
+    return [r["label"] for r in labels.collect()]
 
 
 def top_k_elements(df: DataFrame, list_col: str, k: int = 50, key: str = "id") -> DataFrame:
@@ -77,10 +65,10 @@ def fold_rare(c: str | Column, frequent: Sequence[str], other: str = OTHER) -> C
         c.isin(list(frequent)), c).otherwise(F.lit(other))
 
 
-def distinct_levels(df: DataFrame, column: str, max_levels: int = 10_000) -> list[str]:
+def distinct_levels(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values in code-point order."""
     levels = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
-    return _bounded_collect(levels, column, max_levels, f"levels of {column}")
+    return [r[column] for r in levels.collect()]
 
 
 def restrict_to(c: str | Column, vocabulary: Sequence[str]) -> Column:
@@ -149,6 +137,18 @@ def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str
     return df.unpivot([qcol(i) for i in ids], [qcol(c) for c in columns], name, value)
 
 
+def to_long_features(df: DataFrame, ids: Sequence[str], features: dict[str, Column]) -> DataFrame:
+    """One row (ids..., feature, value) per row and feature.
+
+    Feature names are data here and not column names, so any text may be one, in either case.
+    """
+    if not features:
+        return to_long(df, ids, [])
+    pairs = F.array(*(F.struct(F.lit(name).alias("feature"), value.alias("value"))
+                      for name, value in features.items()))
+    return df.select(*map(qcol, ids), F.inline(pairs))
+
+
 def qcol(name: str) -> Column:
     """A column by its exact name, even when the name holds dots or spaces."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -11,7 +11,7 @@ from staywise.operators.cleaning import dedupe_keep_first, drop_unlabelled
 from staywise.operators.encoders import (category_counts, count_in, distinct_levels,
                                          fold_rare, frequent_levels, list_labels,
                                          multi_hot_columns, one_hot_columns, restrict_to,
-                                         to_long, top_k_elements)
+                                         to_long_features, top_k_elements)
 from staywise.plans.listings import (CATEGORY_COLUMNS, RARE_THRESHOLD, TOP_AMENITIES,
                                      fit_listing_encoders, parse_lists)
 from staywise.sources.listings import LA, NY, read_listings
@@ -50,18 +50,14 @@ def restrict_amenities_to_top(spark: SparkSession, sf_dir: str, k: int = TOP_AME
 def amenity_multi_hot(spark: SparkSession, sf_dir: str, k: int = TOP_AMENITIES) -> DataFrame:
     df = _amenities(spark, sf_dir)
     vocab = sorted(r["item"] for r in top_k_elements(df, "amenities", k).collect())
-    cols = multi_hot_columns("amenities", vocab)
-    wide = df.select("id", *[e.alias(n) for n, e in cols.items()])
-    return to_long(wide, ["id"], list(cols), "feature", "value")
+    return to_long_features(df, ["id"], multi_hot_columns("amenities", vocab))
 
 
 def verification_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = read_listings(spark, sf_dir).select(
         "id", parse_list("host_verifications").alias("host_verifications"))
     labels = list_labels(df, "host_verifications")
-    cols = multi_hot_columns("host_verifications", labels)
-    wide = df.select("id", *[e.alias(n) for n, e in cols.items()])
-    return to_long(wide, ["id"], list(cols), "feature", "value")
+    return to_long_features(df, ["id"], multi_hot_columns("host_verifications", labels))
 
 
 def property_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,12 +75,11 @@ def one_hot_categories(spark: SparkSession, sf_dir: str, threshold: int = RARE_T
     df = read_listings(spark, sf_dir)
     frequent = frequent_levels(df, "property_type", threshold)
     folded = df.select("id", fold_rare("property_type", frequent).alias("property_type"),
-                       "room_type", "city").persist()
+                       "room_type", "city")
     cols = {}
     for c in CATEGORY_COLUMNS:
         cols.update(one_hot_columns(c, distinct_levels(folded, c)))
-    wide = folded.select("id", *[e.alias(n) for n, e in cols.items()])
-    return to_long(wide, ["id"], list(cols), "feature", "value")
+    return to_long_features(folded, ["id"], cols)
 
 
 def fitted_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:

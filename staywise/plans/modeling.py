@@ -15,7 +15,7 @@ from staywise.functions import parse_money
 from staywise.operators.cleaning import dedupe_keep_first, drop_unlabelled
 from staywise.operators.diagnostics import (actual_vs_predicted, first_rows, joint_bounds,
                                             residuals_by_bucket)
-from staywise.operators.encoders import to_long
+from staywise.operators.encoders import qcol, to_long, to_long_features
 from staywise.operators.linear import fit_least_squares
 from staywise.operators.metrics import metrics_summary as summarise, regression_metrics
 from staywise.operators.scaling import fit_scaler
@@ -186,10 +186,10 @@ def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, result = _preprocessed(spark, sf_dir, "processed_feature_table")
     processed = result.processed.drop("split")
     features = [c for c in processed.columns if c not in ("id", LABEL, *IMPUTED_COLUMNS)]
-    wide = processed.select("id", F.col(LABEL).alias("label"),
-                            *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
-    return to_long(wide, ["id", "label"], features, "feature", "value").select(
-        "id", "feature", "value", "label")
+    # A column may carry a suffix where two features differ only in case.
+    names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
+    return to_long_features(processed.withColumn("label", F.col(LABEL)), ["id", "label"], {
+        names.get(c, c): qcol(c).cast("double") for c in features}).select("id", "feature", "value", "label")
 
 
 @dataclass
