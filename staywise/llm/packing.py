@@ -24,6 +24,9 @@ from staywise.llm.tables import stored
 from staywise.llm.tokens import Encoder
 
 
+STEP = 500
+
+
 @dataclass
 class Bins:
     """``count`` equal sequences: their free tokens, and (length, first rank) of each piece."""
@@ -123,19 +126,22 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
         ranks = np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
-            rows = []
-            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            for doc_id, body in zip(batch["doc_id"], encoder.encode(texts), strict=True):
-                ids = np.append(body, end).astype("<u4")
-                size = len(ids)
-                edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-                    own = ids[a:b].tobytes()
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(own), task, ranks[b - a], own))
-                    ranks[b - a] += 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "checksum", "task", "rank", "ids"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out if keep_ids else out.drop(columns="ids")
+            # Few documents at a time, since their ids take more memory than their texts.
+            for at in range(0, len(batch), STEP):
+                part, rows = batch.iloc[at:at + STEP], []
+                texts = [t if isinstance(t, str) else "" for t in part["text"]]
+                for doc_id, body in zip(part["doc_id"], encoder.encode(texts), strict=True):
+                    ids = np.append(body, end).astype("<u4")
+                    size = len(ids)
+                    edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
+                    for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+                        own = ids[a:b].tobytes()
+                        rows.append((doc_id, piece, a, b - a, zlib.crc32(own), task, ranks[b - a],
+                                     own if keep_ids else None))
+                        ranks[b - a] += 1
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "checksum", "task", "rank", "ids"])
+                out["doc_id"] = out["doc_id"].astype("Int64")
+                yield out if keep_ids else out.drop(columns="ids")
 
     schema = "doc_id long, piece int, start long, length long, checksum long, task int, rank long" + (
         ", ids binary" if keep_ids else "")

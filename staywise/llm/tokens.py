@@ -37,7 +37,7 @@ class Encoder:
     one. Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -84,7 +84,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        for _, raws in chunks(texts, 4_000_000):
+        for _, raws in chunks(texts, 2_000_000):
             words = Words(raws, PARTS, b" ")
             edge = words.text_start
             spaces = np.flatnonzero(words.data == 32)
