@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from staywise.functions import first_number
 from staywise.operators.encoders import qcol
@@ -18,19 +19,33 @@ NIGHT_COLUMNS = [
 LABEL_REQUIRED = ["first_review", "last_review", "review_scores_rating"]
 
 
-def dedupe_keep_first(df: DataFrame, key: str = "id", copies: str | None = None) -> DataFrame:
+def row_digest(columns: Sequence[str], df: DataFrame) -> Column:
+    """SHA-256 of a row's values under their names; equal for equal rows only, null unlike empty."""
+    # Adding 0.0 turns -0.0, which equals 0.0, into the same text.
+    values = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
+              else F.col(f.name) for f in df.schema.fields if f.name in set(columns)]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
+def dedupe_keep_first(df: DataFrame, key: str = "id", copies: str | None = None,
+                      keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per group of rows equal in every column but ``key``: the lowest key.
 
     Nulls compare equal and text compares exactly.  The aggregate is partial on
     the map side, so a group holding a large share of the rows is folded before
-    the shuffle.  With ``copies`` the group size is added under that name.
+    the shuffle.  With ``copies`` the group size is added under that name.  With
+    ``keep`` only those columns come back, and a digest of each row is shuffled
+    in place of its texts.
     """
     others = [c for c in df.columns if c != key]
+    if keep is not None:
+        df = df.select(key, *keep, row_digest(others, df).alias("_digest"))
+        others = ["_digest", *keep]
     aggs = [F.min(key).alias(key)]
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
     out = df.groupBy(*others).agg(*aggs)
-    return out.select(key, *others, *([copies] if copies else []))
+    return out.select(key, *(others if keep is None else keep), *([copies] if copies else []))
 
 
 def drop_unlabelled(df: DataFrame, required: Sequence[str] = LABEL_REQUIRED) -> DataFrame:
@@ -60,7 +75,6 @@ def null_outliers(df: DataFrame, columns: Sequence[str] = NIGHT_COLUMNS,
 
 def keep_numeric(df: DataFrame) -> DataFrame:
     """Keep only the numeric columns (booleans, text and dates are left out)."""
-    from pyspark.sql.types import NumericType
     return df.select([qcol(f.name) for f in df.schema.fields if isinstance(f.dataType, NumericType)])
 
 

@@ -4,14 +4,11 @@ Every non-null row is one ticket, so a value held by a share p of the observed
 rows is drawn with probability p.  Draws are seeded hashes of a row key, so the
 same rows and seed give the same fills whatever the partitioning.
 
-Two fitted forms exist:
-
-* a value table (distinct value, count) when the column has at most
-  ``max_literal_values`` distinct values: cumulative counts become a literal
-  array and a fill is a narrow expression (no join, no shuffle);
-* a numbered donor table otherwise: observed rows are numbered 0..n-1 without a
-  global sort (hash buckets, per-bucket offsets, per-bucket row numbers) and a
-  null row equi-joins the donor whose number it drew.
+A fitted column is an alias table (Walker, 1974) over its distinct values: each
+value has a slot of equal width, shared with at most one other value.  A draw
+looks at one slot, whatever the number of values, and needs no join.  The table
+has one entry per distinct value, so the imputed columns should be categorical,
+as the encoded ones are.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions import unit_hash
@@ -29,12 +26,39 @@ HOST_COLUMNS = ["host_response_rate", "host_response_time", "host_acceptance_rat
 
 @dataclass
 class ColumnDonors:
-    """Fitted donors of one column."""
+    """Alias table of one column: slot i gives values[i] below own[i], else values[other[i]]."""
     column: str
-    observed: int
-    values: list | None = None          # small form: distinct values ...
-    cumulative: list[int] | None = None  # ... and running counts (upper bounds)
-    donors: DataFrame | None = None     # large form: (k, value) numbered donors
+    width: int                  # of a slot: the number of observed rows
+    values: list[str]
+    own: list[int]
+    other: list[int]
+
+    @classmethod
+    def of_counts(cls, column: str, counts: Sequence[tuple[str, int]]) -> ColumnDonors:
+        width = sum(n for _, n in counts)
+        left = [n * len(counts) for _, n in counts]
+        own, other = [width] * len(counts), list(range(len(counts)))
+        short = [i for i, n in enumerate(left) if n < width]
+        long = [i for i, n in enumerate(left) if n >= width]
+        while short:
+            i, giver = short.pop(), long[-1]
+            own[i], other[i] = left[i], giver
+            left[giver] -= width - left[i]
+            if left[giver] < width:
+                short.append(long.pop())
+        return cls(column, width, [v for v, _ in counts], own, other)
+
+    def draw(self, seed: int, key: Column) -> Column:
+        def at(items: list, kind: str, i: Column) -> Column:
+            return F.element_at(F.lit(items).cast(f"array<{kind}>"), (i + 1).cast("int"))
+
+        ticket = F.pmod(unit_hash(seed, "impute:" + self.column, key), F.lit(self.width * len(self.values)))
+        # A whole multiple of the width, so rounding gives the exact slot.
+        within = F.pmod(ticket, F.lit(self.width))
+        slot = F.round((ticket - within) / F.lit(self.width)).cast("bigint")
+        chosen = F.when(within < at(self.own, "bigint", slot), slot).otherwise(
+            at(self.other, "bigint", slot))
+        return at(self.values, "string", chosen)
 
 
 @dataclass
@@ -43,109 +67,39 @@ class HotDeckModel:
     seed: int
     columns: list[ColumnDonors] = field(default_factory=list)
 
-    def value_counts(self, spark) -> DataFrame:
-        """Observed counts per (column, value), for reporting and saving."""
-        rows = []
-        for d in self.columns:
-            if d.values is not None:
-                prev = 0
-                for v, c in zip(d.values, d.cumulative):
-                    rows.append((d.column, None if v is None else str(v), c - prev))
-                    prev = c
-        return spark.createDataFrame(rows, "column string, value string, observed bigint")
 
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
 
-def _ticket(seed: int, column: str, observed: int, draw_key: Column) -> Column:
-    return F.pmod(unit_hash(seed, "impute:" + column, draw_key), F.lit(observed))
 
-
-def fit_hot_deck(df: DataFrame, columns: Sequence[str] = HOST_COLUMNS, seed: int = 42,
-                 key: str = "id", max_literal_values: int = 10_000,
-                 bucket_bits: int = 12) -> HotDeckModel:
+def fit_hot_deck(df: DataFrame, columns: Sequence[str] = HOST_COLUMNS, seed: int = 42) -> HotDeckModel:
     """Fit donors for each column; a column with no observed value is an error."""
-    model = HotDeckModel(seed=seed)
-    stacked = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-        for c in columns])).alias("cv")).select(key, "cv.column", "cv.value")
-    observed = stacked.where(F.col("value").isNotNull())
-    # One small aggregate gives the observed count and the distinct-value count
-    # of every column; only columns under the literal bound are collected.
-    sizes = {r["column"]: (r["n"], r["d"]) for r in observed.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("value").alias("d")).collect()}
-    small = [c for c in columns if c in sizes and sizes[c][1] <= max_literal_values]
-    counts: dict[str, list] = {c: [] for c in small}
-    if small:
-        for r in (observed.where(F.col("column").isin(small)).groupBy("column", "value")
-                  .agg(F.count(F.lit(1)).alias("n")).orderBy("column", "value").collect()):
-            counts[r["column"]].append((r["value"], r["n"]))
-    for c in columns:
-        if c not in sizes:
+    counts: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
+    for r in (_stacked(df, columns).where(F.col("value").isNotNull()).groupBy("column", "value")
+              .agg(F.count("*").alias("n")).orderBy("column", "value").collect()):
+        counts[r["column"]].append((r["value"], r["n"]))
+    for c, found in counts.items():
+        if not found:
             raise ValueError(f"cannot impute {c}: the column has no observed value")
-        n_obs = sizes[c][0]
-        if c in counts and len(counts[c]) <= max_literal_values:
-            values, cumulative, run = [], [], 0
-            for v, n in counts[c]:
-                run += n
-                values.append(v)
-                cumulative.append(run)
-            model.columns.append(ColumnDonors(c, n_obs, values=values, cumulative=cumulative))
-        else:
-            model.columns.append(ColumnDonors(
-                c, n_obs, donors=_number_donors(observed.where(F.col("column") == c), key, seed,
-                                                c, bucket_bits)))
-    return model
-
-
-def _number_donors(observed: DataFrame, key: str, seed: int, column: str,
-                   bucket_bits: int) -> DataFrame:
-    """Number observed rows 0..n-1 by (hash, key) without one global ordering."""
-    h = unit_hash(seed, "donor:" + column, F.col(key))
-    rows = observed.select(key, "value", h.alias("_h")).withColumn(
-        "_b", F.shiftright(F.col("_h"), 63 - bucket_bits))
-    per_bucket = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o"))
-    within = Window.partitionBy("_b").orderBy("_h", key)
-    return (rows.join(F.broadcast(offsets), "_b")
-            .select((F.col("_o") + F.row_number().over(within) - 1).alias("k"), "value"))
+    return HotDeckModel(seed, [ColumnDonors.of_counts(c, found) for c, found in counts.items()])
 
 
 def transform_hot_deck(df: DataFrame, model: HotDeckModel,
                        draw_key: Column | None = None, key: str = "id") -> DataFrame:
     """Fill nulls of the fitted columns; other rows and columns are unchanged."""
     draw_key = F.col(key) if draw_key is None else draw_key
-    out = df
-    for d in model.columns:
-        if d.values is not None:
-            ticket = _ticket(model.seed, d.column, d.observed, draw_key)
-            idx = F.size(F.filter(F.lit(d.cumulative).cast("array<bigint>"),
-                                  lambda c: c <= ticket))
-            draw = F.element_at(F.lit(d.values).cast("array<string>"), idx + 1)
-            out = out.withColumn(d.column, F.coalesce(F.col(d.column).cast("string"), draw)
-                                 .cast(df.schema[d.column].dataType))
-        else:
-            tag = f"_k_{d.column}"
-            with_k = out.withColumn(tag, F.when(F.col(d.column).isNull(),
-                                                _ticket(model.seed, d.column, d.observed, draw_key)))
-            donors = d.donors.select(F.col("k").alias(tag), F.col("value").alias(f"_v_{d.column}"))
-            out = (with_k.join(donors, tag, "left")
-                   .withColumn(d.column, F.coalesce(F.col(d.column).cast("string"),
-                                                    F.col(f"_v_{d.column}"))
-                               .cast(df.schema[d.column].dataType))
-                   .drop(tag, f"_v_{d.column}"))
-    return out.select(df.columns)
-
-
-def impute_report(df: DataFrame, model: HotDeckModel, key: str = "id",
-                  columns: Sequence[str] | None = None) -> DataFrame:
+    return df.withColumns({
+        d.column: F.coalesce(F.col(d.column), d.draw(model.seed, draw_key).cast(df.schema[d.column].dataType))
+        for d in model.columns})
+
+
+def impute_report(df: DataFrame, model: HotDeckModel, key: str = "id") -> DataFrame:
     """Per (column, observed value): rows holding it before filling and nulls that got it."""
-    columns = list(columns or [d.column for d in model.columns])
-    filled = transform_hot_deck(df.select(key, *columns).withColumns(
-        {f"_was_{c}": F.col(c).isNull() for c in columns}).select(
-        key, *columns, *[f"_was_{c}" for c in columns]), model, key=key)
-    stacked = filled.select(F.explode(F.array(*[
+    columns = [d.column for d in model.columns]
+    marked = df.select(key, *columns, *[F.col(c).isNull().alias(f"_was_{c}") for c in columns])
+    stacked = transform_hot_deck(marked, model, key=key).select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                 F.col(f"_was_{c}").alias("was_null")) for c in columns])).alias("r")).select("r.*")
-    return (stacked.groupBy("column", "value")
-            .agg(F.sum(F.when(~F.col("was_null"), 1).otherwise(0)).cast("long").alias("observed"),
-                 F.sum(F.when(F.col("was_null"), 1).otherwise(0)).cast("long").alias("imputed")))
+                 F.col(f"_was_{c}").alias("was_null")) for c in columns])))
+    return stacked.groupBy("column", "value").agg(F.count_if(~F.col("was_null")).alias("observed"),
+                                                  F.count_if("was_null").alias("imputed"))

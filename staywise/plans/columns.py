@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from staywise.functions import (MISSING_TOKENS, first_number, flag_to_number,
                                 is_valid_date_text, is_valid_number_text, parse_list,
-                                parse_money, parse_percent, response_time_code, strip_money_marks)
+                                parse_money, parse_percent, response_time_code)
 from staywise.operators.cleaning import (NIGHT_COLUMNS, backfill_from_text, dedupe_keep_first,
                                          drop_unlabelled, null_above)
 from staywise.operators.encoders import to_long
@@ -22,7 +22,8 @@ from staywise.plans.listings import (DATE_COLUMNS, FLAG_COLUMNS, IMPUTED_COLUMNS
                                      LIST_COLUMNS, NUMERIC_COLUMNS, RATE_COLUMNS,
                                      convert_dates, days_since_name)
 from staywise.sources.listings import (city_tables, read_listing_tables, read_listings)
-from staywise.session import path_exists
+from staywise.session import fresh_workspace, path_exists
+from staywise.sources.store import write_table
 
 
 def read_listing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,24 +102,36 @@ def numeric_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         "id", "feature", "value", "label")
 
 
-def validate_listing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cells whose text cannot be converted: bad dates, prices and rates (raw text kept)."""
-    df = read_listings(spark, sf_dir)
+def split_convertible(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose dates, prices and rates all convert, and the failing cells of the others.
+
+    A failing cell comes as id, city, column and raw_value, its text unchanged.
+    """
     checks = [F.when(F.col(c).isNotNull() & ~is_valid_date_text(c),
                      F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value")))
               for c in ["host_since", "last_scraped", "first_review", "last_review"]]
     checks += [F.when(F.col(c).isNotNull() & ~is_valid_number_text(c),
                       F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value")))
                for c in ["price", "host_response_rate", "host_acceptance_rate"]]
-    failing = df.select("id", "city", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-                        .alias("bad"))
-    return failing.select("id", "city", "bad.column", "bad.raw_value")
+    bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return df.where(F.size(bad) == 0), df.select("id", "city", F.inline(bad))
+
+
+def validate_listing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the cells that cannot be converted to a quarantine table with the run's time.
+
+    The rows without such a cell are written beside it, ready for preprocessing.
+    """
+    root = fresh_workspace(spark, "validate_listing_rows")
+    clean, failing = split_convertible(read_listings(spark, sf_dir))
+    write_table(failing.withColumn("quarantined_at", F.current_timestamp()), f"{root}/quarantine")
+    write_table(clean, f"{root}/clean")
+    return spark.read.parquet(f"{root}/quarantine").drop("quarantined_at")
 
 
 def dedupe_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per group of repeated rows: lowest id, city and group size."""
-    return dedupe_keep_first(read_listings(spark, sf_dir), copies="copies").select(
-        "id", "city", F.col("copies").cast("long"))
+    return dedupe_keep_first(read_listings(spark, sf_dir), copies="copies", keep=["city"])
 
 
 def impute_host_columns(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -147,14 +160,6 @@ def null_night_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return to_long(df, ["id"], NIGHT_COLUMNS, "column", "value")
 
 
-def stripped_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rate and price text with money marks removed (helper view for audits)."""
-    df = read_listings(spark, sf_dir)
-    return df.select("id", *[strip_money_marks(c).alias(c) for c in RATE_COLUMNS + ["price"]])
-
-
-
-
 # --- reference SQL (DuckDB, over views named listings_la and listings_ny) -------------
 # Each statement states what the job of the same name returns; tests compare them.
 
@@ -238,7 +243,7 @@ NIGHT_VALUES_SQL = LISTINGS_WITH_IDS_SQL + " UNION ALL ".join(
     f"SELECT id, '{c}' AS \"column\", CASE WHEN CAST({c} AS DOUBLE) <= 365 THEN CAST({c} AS DOUBLE) END "
     f"AS value FROM listings" for c in NIGHT_COLUMNS)
 
-_ALL_COLUMNS_SQL = ", ".join(
+ALL_COLUMNS_SQL = ", ".join(
     clean_token_sql(c) if c in ("name", "description", "host_since", "host_response_time",
                            "host_response_rate", "host_acceptance_rate", "host_is_superhost",
                            "host_verifications", "host_has_profile_pic", "neighbourhood",
@@ -258,4 +263,4 @@ _ALL_COLUMNS_SQL = ", ".join(
 
 REPEAT_GROUPS_SQL = LISTINGS_WITH_IDS_SQL + f"""
 SELECT min(id) AS id, any_value(city) AS city, count(*) AS copies
-FROM listings GROUP BY {_ALL_COLUMNS_SQL}"""
+FROM listings GROUP BY {ALL_COLUMNS_SQL}"""

@@ -61,7 +61,7 @@ def verification_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def property_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return category_counts(read_listings(spark, sf_dir), "property_type")
+    return category_counts(read_listings(spark, sf_dir, ids=False), "property_type")
 
 
 def fold_rare_property_types(spark: SparkSession, sf_dir: str,
@@ -85,7 +85,9 @@ def one_hot_categories(spark: SparkSession, sf_dir: str, threshold: int = RARE_T
 def fitted_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encoder state fitted on the deduplicated, labelled rows, with feature names."""
     rows = drop_unlabelled(dedupe_keep_first(read_listings(spark, sf_dir)))
-    enc = fit_listing_encoders(parse_lists(rows).persist())
+    parsed = parse_lists(rows).persist()
+    enc = fit_listing_encoders(parsed)
+    parsed.unpersist()
     out = []
     for e in enc.state.encodings():
         out.append((e.encoder, e.level, e.feature, e.dropped))

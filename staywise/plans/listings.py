@@ -81,12 +81,15 @@ class ListingEncoders:
 
     def column_names(self) -> dict[str, str]:
         """Feature name -> column name; a case-insensitive clash gets a ``#n`` suffix."""
-        seen: dict[str, int] = {}
+        taken: set[str] = set()
         out = {}
         for feature in self.state.feature_names():
-            low = feature.lower()
-            seen[low] = seen.get(low, 0) + 1
-            out[feature] = feature if seen[low] == 1 else f"{feature}#{seen[low]}"
+            name, n = feature, 1
+            while name.lower() in taken:
+                n += 1
+                name = f"{feature}#{n}"
+            taken.add(name.lower())
+            out[feature] = name
         return out
 
 

@@ -6,13 +6,14 @@ the session's storage root first, so each job stands on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import parse_money
-from staywise.operators.cleaning import dedupe_keep_first, drop_unlabelled
+from staywise.operators.cleaning import LABEL_REQUIRED, dedupe_keep_first, drop_unlabelled
 from staywise.operators.diagnostics import (actual_vs_predicted, first_rows, joint_bounds,
                                             residuals_by_bucket)
 from staywise.operators.encoders import qcol, to_long, to_long_features
@@ -20,30 +21,36 @@ from staywise.operators.linear import fit_least_squares
 from staywise.operators.metrics import metrics_summary as summarise, regression_metrics
 from staywise.operators.scaling import fit_scaler
 from staywise.operators.splitting import assign_split, three_way_split
+from staywise.plans.columns import ALL_COLUMNS_SQL, LISTINGS_WITH_IDS_SQL, clean_token_sql
 from staywise.plans.listings import IMPUTED_COLUMNS, LABEL, model_features, rated
-from staywise.plans.preprocess import PreprocessConfig, preprocess_folder
+from staywise.plans.preprocess import PreprocessConfig, preprocess, preprocess_folder
 from staywise.plans.training import (feature_columns, fit_linear_on, load_scoring_state,
                                      score_raw, train_linear_baseline)
 from staywise.session import fresh_workspace
 from staywise.sources.listings import LA, NY, read_listings
 from staywise.sources.store import (DATASETS, read_runs, read_split, split_alignment,
-                                    version_path, write_split)
+                                    version_path, write_split, write_table)
 
 
 # --- the stand-in model: mean rating per room type, fitted on Los Angeles ----------
 
-def room_type_means(la_rated: DataFrame) -> tuple[DataFrame, float]:
-    """Mean LA rating per room type, and the overall LA mean for unseen types."""
+def room_type_prediction(la_rated: DataFrame) -> Column:
+    """Mean LA rating of a row's room type, the overall LA mean for unseen types.
+
+    The means are a lookup of a few room types inside the expression, so scoring needs no join.
+    """
     overall = la_rated.agg(F.avg(LABEL)).first()[0]
-    return la_rated.groupBy("room_type").agg(F.avg(LABEL).alias("_room_mean")), overall
+    means = la_rated.where("room_type IS NOT NULL").groupBy("room_type").agg(F.avg(LABEL).alias("mean")).collect()
+    known = F.create_map(*[F.lit(x) for r in means for x in (r["room_type"], r["mean"])]) if means \
+        else F.lit(None).cast("map<string,double>")
+    return F.coalesce(F.try_element_at(known, F.col("room_type")), F.lit(overall).cast("double"))
 
 
 def stand_in_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """id, city, y_true, y_pred, residual for every rated row of both cities."""
     rows = rated(read_listings(spark, sf_dir)).select("id", "city", "room_type", LABEL)
-    means, overall = room_type_means(rows.where(F.col("city") == LA))
-    pred = F.coalesce(F.col("_room_mean"), F.lit(overall).cast("double"))
-    return rows.join(means, "room_type", "left").select(
+    pred = room_type_prediction(rows.where(F.col("city") == LA))
+    return rows.select(
         "id", "city", F.col(LABEL).alias("y_true"), pred.alias("y_pred"),
         (F.col(LABEL) - pred).alias("residual"))
 
@@ -53,11 +60,11 @@ def residual_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def residuals_by_prediction_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return residuals_by_bucket(stand_in_residuals(spark, sf_dir).persist())
+    return residuals_by_bucket(stand_in_residuals(spark, sf_dir))
 
 
 def actual_vs_predicted_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return actual_vs_predicted(stand_in_residuals(spark, sf_dir).persist())
+    return actual_vs_predicted(stand_in_residuals(spark, sf_dir))
 
 
 def metrics_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,10 +138,11 @@ def score_linear_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_only_baseline(spark: SparkSession, sf_dir: str, ratio: float = 0.2, seed: int = 42) -> DataFrame:
     """How well price alone predicts the rating, after dedupe and the label drop."""
-    rows = drop_unlabelled(dedupe_keep_first(read_listings(spark, sf_dir)))
-    data = rows.select("id", F.coalesce(parse_money("price"), F.lit(0.0)).alias("price"),
-                       F.col(LABEL).alias("y_true"))
-    split = assign_split(data.persist(), ratio, seed)
+    rows = drop_unlabelled(dedupe_keep_first(read_listings(spark, sf_dir), keep=["price", *LABEL_REQUIRED]))
+    path = f"{fresh_workspace(spark, 'price_only_baseline')}/rows"
+    write_table(rows.select("id", F.coalesce(parse_money("price"), F.lit(0.0)).alias("price"),
+                            F.col(LABEL).alias("y_true")), path)
+    split = assign_split(spark.read.parquet(path), ratio, seed)
     train = split.where(F.col("split") == "train")
     model = fit_least_squares(train, ["price"], "y_true")
     pred = split.withColumn("y_pred", model.prediction())
@@ -184,7 +192,7 @@ def run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written processed table in long form, without the randomly imputed columns."""
     _, result = _preprocessed(spark, sf_dir, "processed_feature_table")
-    processed = result.processed.drop("split")
+    processed = result.processed
     features = [c for c in processed.columns if c not in ("id", LABEL, *IMPUTED_COLUMNS)]
     # A column may carry a suffix where two features differ only in case.
     names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
@@ -192,6 +200,49 @@ def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         names.get(c, c): qcol(c).cast("double") for c in features}).select("id", "feature", "value", "label")
 
 
+def processed_feature_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The schema kept with a version: source column, encoder and level of every feature."""
+    _, result = _preprocessed(spark, sf_dir, "processed_feature_schema")
+    return spark.read.parquet(f"{result.path}/schema")
+
+
+def column_profile(processed: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Non-zero rows and mean of every column but id; ``names`` maps columns to feature names."""
+    values = {names.get(c, c): qcol(c).cast("double") for c in processed.columns if c != "id"}
+    return to_long_features(processed, [], values).groupBy(F.col("feature").alias("column")).agg(
+        F.count_if(F.col("value") != 0).alias("nonzero"), F.avg("value").alias("mean"))
+
+
+def profile_snapshots(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str) -> DataFrame:
+    """Preprocess city snapshots into version v1 under ``root`` and profile the processed table.
+
+    The host columns that are filled by random draws are left out.
+    """
+    result = preprocess(spark, tables, root, PreprocessConfig(version="v1"))
+    names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
+    return column_profile(result.processed.drop(*IMPUTED_COLUMNS), names)
+
+
+def rating_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ratings, prices and occupancy by city, neighbourhood and room type, with subtotals.
+
+    Rows are counted per group and price first, so that an exact median needs no group's rows together.
+    """
+    groups = ["city", "neighbourhood", "room_type"]
+    rows = drop_unlabelled(dedupe_keep_first(read_listings(spark, sf_dir), keep=[
+        *groups, "price", "estimated_occupancy_l365d", *LABEL_REQUIRED]))
+    by_price = rows.groupBy(*groups, parse_money("price").alias("price")).agg(
+        F.count("*").alias("n"), F.sum(LABEL).alias("ratings"),
+        F.sum("estimated_occupancy_l365d").alias("nights"), F.count("estimated_occupancy_l365d").alias("known"))
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    return by_price.rollup(*groups).agg(
+        level.cast("int").alias("level"), F.sum("n").alias("listings"),
+        (F.sum("ratings") / F.sum("n")).alias("mean_rating"),
+        F.percentile("price", 0.5, F.col("n")).alias("median_price"),
+        F.try_divide(F.sum("nights"), F.sum("known")).alias("mean_occupancy"),
+    ).select("level", *groups, "listings", "mean_rating", "median_price", "mean_occupancy")
+
+
 @dataclass
 class LinearReport:
     metrics: DataFrame
@@ -203,11 +254,10 @@ class LinearReport:
 def linear_report(processed: DataFrame, ratio: float = 0.2, seed: int = 42) -> LinearReport:
     """Own seeded split, standardised least squares and test-set summaries; writes nothing."""
     spark = processed.sparkSession
-    data = assign_split(processed.drop("split") if "split" in processed.columns else processed,
-                        ratio, seed)
+    data = assign_split(processed, ratio, seed)
     features = feature_columns(data)
     _, model, pred = fit_linear_on(data, features)
-    test = pred.where(F.col("split") == "test").persist()
+    test = pred.where(F.col("split") == "test")
     m = regression_metrics(test).first()
     metrics = spark.createDataFrame([(k, float(m[k])) for k in ("mse", "rmse", "mae", "r2")],
                                     "metric string, value double")
@@ -263,3 +313,17 @@ def model_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return saved.join(loaded, "id")
 
 
+# --- reference SQL (DuckDB, over views named listings_la and listings_ny) -------------
+
+_PRICE_SQL = f"replace(replace({clean_token_sql('price')}, '$', ''), ',', '')"
+RATING_BY_SEGMENT_SQL = LISTINGS_WITH_IDS_SQL + f"""
+, firsts AS (SELECT min(id) AS id FROM listings GROUP BY {ALL_COLUMNS_SQL}),
+  labelled AS (SELECT city, neighbourhood, room_type, review_scores_rating AS rating,
+                      CAST(NULLIF({_PRICE_SQL}, '') AS DOUBLE) AS price, estimated_occupancy_l365d AS nights
+               FROM listings SEMI JOIN firsts USING (id)
+               WHERE {clean_token_sql('first_review')} IS NOT NULL AND {clean_token_sql('last_review')} IS NOT NULL
+                 AND review_scores_rating IS NOT NULL AND NOT isnan(review_scores_rating))
+SELECT CAST(3 - bit_count(GROUPING(city, neighbourhood, room_type)) AS INTEGER) AS level,
+       city, neighbourhood, room_type, count(*) AS listings, avg(rating) AS mean_rating,
+       median(price) AS median_price, avg(nights) AS mean_occupancy
+FROM labelled GROUP BY ROLLUP (city, neighbourhood, room_type)"""

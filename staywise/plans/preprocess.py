@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ from staywise.operators.encoders import EncoderState, qcol
 from staywise.operators.imputation import (ColumnDonors, HotDeckModel, fit_hot_deck,
                                            transform_hot_deck)
 from staywise.operators.splitting import assign_split
-from staywise.plans.listings import (IMPUTED_COLUMNS, LABEL, ListingEncoders,
+from staywise.plans.listings import (DATE_COLUMNS, FLAG_COLUMNS, IMPUTED_COLUMNS, LABEL, LIST_COLUMNS,
+                                     RATE_COLUMNS, ListingEncoders, days_since_name,
                                      apply_listing_encoders, convert_types,
                                      fit_listing_encoders, null_night_outliers, parse_lists)
-from staywise.sources.listings import LISTING_COLUMNS, city_tables, read_listing_tables
-from staywise.sources.store import version_path, write_split
+from staywise.sources.listings import city_tables, read_listing_csv, read_listing_tables
+from staywise.sources.store import version_path, write_split, write_table
 
 
 @dataclass
@@ -50,7 +51,7 @@ class FittedPreprocessing:
 
 @dataclass
 class PreprocessResult:
-    processed: DataFrame            # id, features, label, split (read back from storage)
+    processed: DataFrame            # id, features, label (read back from storage)
     table: DataFrame                # the same rows computed from the raw tables
     stages: list[tuple[str, int, int]]
     fitted: FittedPreprocessing
@@ -69,12 +70,14 @@ def clean_rows(raw: DataFrame, cfg: PreprocessConfig, fitted: FittedPreprocessin
     return df, imputer
 
 
-def convert_and_encode(df: DataFrame, cfg: PreprocessConfig,
-                       encoders: ListingEncoders | None) -> tuple[DataFrame, ListingEncoders | None]:
+def convert_and_encode(df: DataFrame, cfg: PreprocessConfig, encoders: ListingEncoders | None,
+                       cached: list[DataFrame] | None = None) -> tuple[DataFrame, ListingEncoders | None]:
+    """Numbers and 0/1 features; fits the encoders unless given, and then adds to ``cached``."""
     if cfg.handle_column_types:
         parsed = parse_lists(convert_types(df))
         if encoders is None:
-            encoders = fit_listing_encoders(parsed.persist())
+            cached.append(parsed.persist())
+            encoders = fit_listing_encoders(parsed)
         df = apply_listing_encoders(parsed, encoders)
     if cfg.handle_outliers and "minimum_nights" in df.columns:
         df = null_night_outliers(df)
@@ -83,10 +86,16 @@ def convert_and_encode(df: DataFrame, cfg: PreprocessConfig,
 
 def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str,
                cfg: PreprocessConfig = PreprocessConfig()) -> PreprocessResult:
-    """Run every stage and write version ``cfg.version`` under ``root`` (overwriting it)."""
+    """Run every stage and write version ``cfg.version`` under ``root`` (overwriting it).
+
+    ``tables`` names each city's snapshot; those ending in ``.csv`` are read as CSV with a header.
+    """
     stages: list[tuple[str, int, int]] = []
     cached: list[DataFrame] = []
-    raw = read_listing_tables(spark, tables)
+    as_csv = {path.rstrip("/").endswith(".csv") for _, path in tables}
+    if len(as_csv) > 1:
+        raise ValueError("snapshots must be all CSV or all Parquet")
+    raw = read_listing_csv(spark, tables) if as_csv == {True} else read_listing_tables(spark, tables)
     stages.append(("loaded", raw.count(), len(raw.columns)))
     df = raw
     if cfg.drop_duplicate_rows:
@@ -99,7 +108,7 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
         df = backfill_from_text(drop_unlabelled(df)).persist()
         cached.append(df)
         stages.append(("labelled", df.count(), len(df.columns)))
-    df, encoders = convert_and_encode(df, cfg, None)
+    df, encoders = convert_and_encode(df, cfg, None, cached)
     final = fill_zero(keep_numeric(df))
     features = [c for c in final.columns if c not in ("id", LABEL)]
     final = final.persist()
@@ -108,17 +117,31 @@ def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str
         "id", *[qcol(f) for f in features], LABEL, "split")
     base = version_path(root, cfg.version)
     written = write_split(split, "split", LABEL, root, cfg.version)
-    processed = spark.read.parquet(f"{base}/processed")
-    train_ids = spark.read.parquet(f"{base}/y_train").select("id", F.lit("train").alias("split"))
-    test_ids = spark.read.parquet(f"{base}/y_test").select("id", F.lit("test").alias("split"))
-    with_split = processed.join(train_ids.unionByName(test_ids), "id")
     stages.append(("train", written["y_train"][0], written["processed"][1]))
     stages.append(("test", written["y_test"][0], written["processed"][1]))
     fitted = FittedPreprocessing(cfg, imputer, encoders, features)
     save_fitted(spark, fitted, f"{base}/state")
+    if encoders is not None:
+        write_table(spark.createDataFrame(feature_schema(features, encoders), FEATURE_SCHEMA), f"{base}/schema")
     for frame in cached:
         frame.unpersist()
-    return PreprocessResult(with_split, split, stages, fitted, base)
+    return PreprocessResult(spark.read.parquet(f"{base}/processed"), split, stages, fitted, base)
+
+
+FEATURE_SCHEMA = "feature string, source_column string, encoder string, level string, column_name string"
+
+
+def feature_schema(columns: Sequence[str], encoders: ListingEncoders) -> list[tuple]:
+    """Where each column of the processed table comes from: one row of FEATURE_SCHEMA per column."""
+    names = encoders.column_names()
+    encoded = {names[e.feature]: (e.feature, e.encoder, "multi_hot" if e.encoder in LIST_COLUMNS else "one_hot",
+                                  e.level, names[e.feature])
+               for e in encoders.state.encodings() if not e.dropped}
+    kinds = {"price": "price", "host_response_time": "ordinal"} | dict.fromkeys(RATE_COLUMNS, "percent") \
+        | dict.fromkeys(FLAG_COLUMNS, "flag")
+    dates = {days_since_name(c): c for c in DATE_COLUMNS}
+    return [encoded.get(c) or (c, dates.get(c, c), "days_since" if c in dates else kinds.get(c, "number"), None, c)
+            for c in columns]
 
 
 def preprocess_folder(spark: SparkSession, sf_dir: str, root: str,
@@ -132,16 +155,8 @@ def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) ->
     """Write the fitted state as small tables under ``path`` (overwriting)."""
     meta = {"config": fitted.config.__dict__, "features": fitted.features}
     if fitted.imputer is not None:
-        meta["imputer"] = {"seed": fitted.imputer.seed, "columns": []}
-        for d in fitted.imputer.columns:
-            entry = {"column": d.column, "observed": d.observed}
-            if d.values is not None:
-                entry.update(values=d.values, cumulative=d.cumulative)
-            else:
-                donors_path = f"{path}/donors_{d.column}"
-                d.donors.write.mode("overwrite").parquet(donors_path)
-                entry["donors"] = donors_path
-            meta["imputer"]["columns"].append(entry)
+        meta["imputer"] = {"seed": fitted.imputer.seed}
+        meta["imputer"]["columns"] = [asdict(d) for d in fitted.imputer.columns]
     if fitted.encoders is not None:
         st = fitted.encoders.state
         meta["encoders"] = {"multi_hot": st.multi_hot, "one_hot": st.one_hot,
@@ -156,14 +171,7 @@ def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
     cfg = PreprocessConfig(**meta["config"])
     imputer = None
     if "imputer" in meta:
-        imputer = HotDeckModel(seed=meta["imputer"]["seed"])
-        for e in meta["imputer"]["columns"]:
-            if "donors" in e:
-                imputer.columns.append(ColumnDonors(e["column"], e["observed"],
-                                                    donors=spark.read.parquet(e["donors"])))
-            else:
-                imputer.columns.append(ColumnDonors(e["column"], e["observed"],
-                                                    values=e["values"], cumulative=e["cumulative"]))
+        imputer = HotDeckModel(meta["imputer"]["seed"], [ColumnDonors(**d) for d in meta["imputer"]["columns"]])
     encoders = None
     if "encoders" in meta:
         m = meta["encoders"]
@@ -172,8 +180,8 @@ def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
     return FittedPreprocessing(cfg, imputer, encoders, meta["features"])
 
 
-def row_fingerprint(columns: Sequence[str] = ("city", *LISTING_COLUMNS)):
-    """A hash of a raw row's content: equal rows draw equal imputed values."""
+def row_fingerprint(columns: Sequence[str] = ("city", "listing_id", "host_id", "last_scraped")):
+    """A hash of what names a raw row: equal rows draw equal imputed values."""
     return F.xxhash64(*[F.col(c) for c in columns])
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
 }
@@ -71,25 +72,9 @@ def fresh_workspace(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI, or None for other schemes."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder if the path is local (no-op for remote stores)."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)

@@ -68,6 +68,9 @@ LISTING_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LISTING_FIE
 LISTING_COLUMNS = [n for n, _ in LISTING_FIELDS]
 TEXT_COLUMNS = [n for n, t in LISTING_FIELDS if isinstance(t, T.StringType)]
 
+# Columns that a city's snapshots may lack.
+OPTIONAL_COLUMNS = {LA: ("license",)}
+
 # Columns of the typed table: id and city first, then the snapshot columns.
 TYPED_COLUMNS = ["id", "city"] + LISTING_COLUMNS
 
@@ -98,7 +101,15 @@ def clean_columns(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
+def _require_columns(present: Sequence[str], path: str, city: str) -> None:
+    """A missing or renamed column is an error, not a column of nulls."""
+    missing = [c for c in LISTING_COLUMNS if c not in present and c not in OPTIONAL_COLUMNS.get(city, ())]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _scan_parquet(spark: SparkSession, path: str, source: int, city: str) -> DataFrame:
+    _require_columns(spark.read.parquet(path).columns, path, city)
     raw = spark.read.schema(LISTING_SCHEMA).parquet(path)
     return raw.select(
         F.lit(source).alias("_source"),
@@ -115,40 +126,40 @@ def assign_row_ids(rows: DataFrame) -> DataFrame:
     Per-file row counts form a table with one row per file; its running sums are
     the offsets, broadcast back (the table grows with the number of files, not
     rows).  Each row's id is its file offset plus its position in the file, so
-    no step orders the full table.
+    no step orders the full table.  Rows of a file that is read in blocks carry
+    ``_block``, the place where theirs starts, and any ascending ``_row`` in it.
     """
-    counts = rows.groupBy("_source", "_file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_source", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    parts = [c for c in ("_source", "_file", "_block") if c in rows.columns]
+    first = F.min("_row") if "_block" in parts else F.lit(0)
+    counts = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+    before = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_source", "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (rows.join(F.broadcast(offsets), ["_source", "_file"])
+        *parts, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (rows.join(F.broadcast(offsets), parts)
             .select((F.col("_offset") + F.col("_row")).cast("long").alias("id"),
                     *[c for c in rows.columns if not c.startswith("_")]))
 
 
 def read_listing_tables(spark: SparkSession, tables: Sequence[tuple[str, str]],
-                        clean: bool = True) -> DataFrame:
+                        clean: bool = True, ids: bool = True) -> DataFrame:
     """Read city snapshots (``[(city, parquet_path), ...]``) as one typed table.
 
     Columns bind by name against the declared schema; a column absent from a
     source (``license`` in Los Angeles) is null there.  A missing table is an
-    error.  ``clean`` turns missing-value tokens and NaN into null.
+    error.  ``clean`` turns missing-value tokens and NaN into null.  Without
+    ``ids`` there is no ``id`` column and each file is read once.
     """
     for _, path in tables:
         _require(spark, path)
     scans = [_scan_parquet(spark, path, i, city) for i, (city, path) in enumerate(tables)]
-    typed = assign_row_ids(reduce(DataFrame.unionByName, scans)).select(TYPED_COLUMNS)
+    rows = reduce(DataFrame.unionByName, scans)
+    typed = assign_row_ids(rows).select(TYPED_COLUMNS) if ids else rows.select(TYPED_COLUMNS[1:])
     return clean_columns(typed) if clean else typed
 
 
-def read_listings(spark: SparkSession, sf_dir: str, clean: bool = True) -> DataFrame:
+def read_listings(spark: SparkSession, sf_dir: str, clean: bool = True, ids: bool = True) -> DataFrame:
     """Both city snapshots of a data folder as one typed table (LA rows first)."""
-    return read_listing_tables(spark, city_tables(sf_dir), clean=clean)
-
-
-def read_city(spark: SparkSession, sf_dir: str, city: str) -> DataFrame:
-    """One city's rows of the typed table, with ids as in the two-city table."""
-    return read_listings(spark, sf_dir).where(F.col("city") == city)
+    return read_listing_tables(spark, city_tables(sf_dir), clean=clean, ids=ids)
 
 
 def read_listing_csv(spark: SparkSession, tables: Sequence[tuple[str, str]],
@@ -164,8 +175,10 @@ def read_listing_csv(spark: SparkSession, tables: Sequence[tuple[str, str]],
         _require(spark, path)
         raw = (spark.read.option("header", "true").option("escape", '"')
                .option("multiLine", str(multi_line).lower()).option("inferSchema", "false")
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                .csv(path))
         present = set(raw.columns)
+        _require_columns(raw.columns, path, city)
         cols = []
         for name, dtype in LISTING_FIELDS:
             if name in present:
@@ -175,10 +188,6 @@ def read_listing_csv(spark: SparkSession, tables: Sequence[tuple[str, str]],
                 cols.append(F.lit(None).cast(dtype).alias(name))
         scans.append(raw.select(
             F.lit(i).alias("_source"), F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"), F.lit(city).alias("city"), *cols))
-    # CSV carries no row index; with one ordered partition per file (multiLine)
-    # the partition-local position is the line order.
-    rows = reduce(DataFrame.unionByName, scans)
-    ranked = rows.withColumn(
-        "_row", F.row_number().over(Window.partitionBy("_source", "_file").orderBy("_row")) - 1)
-    return clean_columns(assign_row_ids(ranked).select(TYPED_COLUMNS))
+    return clean_columns(assign_row_ids(reduce(DataFrame.unionByName, scans)).select(TYPED_COLUMNS))

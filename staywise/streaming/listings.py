@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import is_valid_date_text, is_valid_number_text, strip_money_marks
+from staywise.operators.cleaning import row_digest
 from staywise.session import path_exists
 from staywise.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA, clean_columns
 
@@ -26,7 +27,7 @@ INGEST_DATES = ["last_scraped", "first_review", "last_review"]
 
 
 def read_listing_stream(spark: SparkSession, tables: Sequence[tuple[str, str]],
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int = 1000) -> DataFrame:
     """Both city snapshots as one stream of typed, token-cleaned rows."""
     streams = []
     for city, path in tables:
@@ -105,18 +106,19 @@ def ingest(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str) ->
 
 # --- streaming dedupe --------------------------------------------------------------
 
-GROUP_COLUMNS = ["city", *LISTING_COLUMNS]
+GROUP_COLUMNS = ["digest", "city", "listing_id", "last_scraped", "price"]
 
 
 def dedupe_stream(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str) -> DataFrame:
     """Count identical rows across the stream; each update rewrites its group's count.
 
-    The group state lives in the checkpointed state store, so a restart resumes
-    the counts.  Every micro-batch emits the groups it changed with their new
+    Rows are told apart by a digest, so the state holds no long texts. The group
+    state lives in the checkpointed state store, so a restart resumes the counts.  Every micro-batch emits the groups it changed with their new
     count; the current table keeps, per group, the count of its latest batch.
     """
     groups = f"{root}/groups"
     stream = read_listing_stream(spark, tables)
+    stream = stream.withColumn("digest", row_digest(["city", *LISTING_COLUMNS], stream))
     counts = stream.groupBy(*GROUP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
     def write(df: DataFrame, batch_id: int) -> None:

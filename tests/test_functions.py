@@ -155,16 +155,26 @@ def test_hot_deck_draws_follow_frequencies(spark):
     assert filled == filled2 and None not in filled.values()
 
 
-def test_hot_deck_large_donor_path(spark):
+def test_hot_deck_with_many_values(spark):
     from staywise.operators.imputation import fit_hot_deck, transform_hot_deck
     rows = [(i, f"v{i}") for i in range(300)] + [(300 + i, None) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, c string")
-    model = fit_hot_deck(df, ["c"], seed=1, max_literal_values=10)
-    assert model.columns[0].donors is not None
+    model = fit_hot_deck(df, ["c"], seed=1)
     out = transform_hot_deck(df, model).collect()
     assert len(out) == 600 and all(r["c"] is not None and r["c"].startswith("v") for r in out)
 
 
+def test_alias_table_gives_each_value_its_share():
+    from staywise.operators.imputation import ColumnDonors
+    counts = [("a", 1), ("b", 70), ("c", 4), ("d", 25), ("e", 1)]
+    table = ColumnDonors.of_counts("c", counts)
+    share = dict.fromkeys(table.values, 0)
+    for i, own in enumerate(table.own):
+        share[table.values[i]] += own
+        share[table.values[table.other[i]]] += table.width - own
+    assert share == {v: n * len(counts) for v, n in counts}
+
+
 def test_hot_deck_empty_column_is_an_error(spark):
     from staywise.operators.imputation import fit_hot_deck
     df = spark.createDataFrame([(1, None), (2, None)], "id long, c string")

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from staywise.plans import columns, modeling, streams
@@ -52,18 +53,68 @@ def test_ingest_keeps_every_clean_row(spark, sf_small):
     assert bronze.count() == 605 - bad.select("id").distinct().count()
 
 
-def test_csv_snapshots_read_like_parquet(spark, sf_small, tmp_path):
-    from staywise.sources.listings import LISTING_COLUMNS, read_listing_csv, read_listings
-    parquet = read_listings(spark, sf_small)
+def _csv_snapshots(spark, folder, out):
     tables = []
     for city, name in [("Los Angeles", "la"), ("New York", "ny")]:
-        path = str(tmp_path / f"{name}.csv")
-        (spark.read.parquet(f"{sf_small}/listings_{name}.parquet").coalesce(1).write
-         .option("header", "true").option("escape", '"').csv(path))
+        path = str(out / f"{name}.csv")
+        (spark.read.parquet(f"{folder}/listings_{name}.parquet").coalesce(1).write
+         .option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(path))
         tables.append((city, path))
-    from_csv = read_listing_csv(spark, tables)
-    cols = ["id", "city", "listing_id", "price", "amenities", "review_scores_rating"]
-    a = sorted(tuple(r) for r in parquet.select(cols).collect())
-    b = sorted(tuple(r) for r in from_csv.select(cols).collect())
-    assert len(b) == 605 and a == b
-    assert set(from_csv.columns) >= set(LISTING_COLUMNS)
+    return tables
+
+
+def test_csv_snapshots_read_like_parquet(spark, sf_small, tmp_path):
+    from staywise.sources.listings import read_listing_csv, read_listings
+    parquet = read_listings(spark, sf_small)
+    from_csv = read_listing_csv(spark, _csv_snapshots(spark, sf_small, tmp_path))
+    assert from_csv.columns == parquet.columns
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, parquet.collect()))
+
+
+def test_csv_and_parquet_give_the_same_features(spark, sf_small, tmp_path):
+    from staywise.sources.listings import city_tables
+    profiles = [modeling.profile_snapshots(spark, tables, str(tmp_path / kind)).collect() for kind, tables in
+                [("from_csv", _csv_snapshots(spark, sf_small, tmp_path)), ("from_parquet", city_tables(sf_small))]]
+    a, b = ({r["column"]: (r["nonzero"], round(r["mean"], 9)) for r in rows} for rows in profiles)
+    assert a == b and len(a) > 60
+    written = spark.read.parquet(str(tmp_path / "from_csv/v1/processed")).columns
+    schema = spark.read.parquet(str(tmp_path / "from_csv/v1/schema")).collect()
+    assert sorted(r["column_name"] for r in schema) == sorted(set(written) - {"id", "review_scores_rating"})
+    assert len({r["column_name"].lower() for r in schema}) == len(schema)
+
+
+def test_csv_ids_follow_lines_when_a_file_is_read_in_blocks(spark, sf_small, tmp_path):
+    from staywise.sources.listings import read_listing_csv
+    rows = spark.read.parquet(f"{sf_small}/listings_ny.parquet").drop("description", "name").withColumns(
+        {"description": F.lit("x"), "name": F.lit("y"), "listing_id": F.monotonically_increasing_id()})
+    path = str(tmp_path / "ny.csv")
+    rows.coalesce(1).write.option("header", "true").option("escape", '"').csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_listing_csv(spark, [("New York", path)], multi_line=False)
+        found = sorted((r["listing_id"], r["id"]) for r in read.select("id", "listing_id").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [i for _, i in found] == list(range(rows.count()))
+
+
+def test_a_renamed_column_is_an_error(spark, sf_small, tmp_path):
+    from staywise.sources.listings import read_listing_tables
+    path = str(tmp_path / "ny.parquet")
+    spark.read.parquet(f"{sf_small}/listings_ny.parquet").withColumnRenamed("price", "cost").write.parquet(path)
+    with pytest.raises(ValueError, match="price"):
+        read_listing_tables(spark, [("New York", path)])
+
+
+def test_unconvertible_cells_are_set_apart(spark):
+    # Made-up rows with a bad date and a bad price.
+    names = ["host_since", "last_scraped", "first_review", "last_review", "price", "host_response_rate",
+             "host_acceptance_rate"]
+    good = ["2020-01-31", "2025-01-01", None, None, "$1,250.00", "95%", None]
+    rows = [(0, "c", *good), (1, "c", "2020-02-31", *good[1:]), (2, "c", *good[:4], "cheap", *good[5:])]
+    clean, failing = columns.split_convertible(spark.createDataFrame(
+        rows, "id long, city string, " + ", ".join(f"{n} string" for n in names)))
+    assert [r["id"] for r in clean.collect()] == [0]
+    assert sorted(map(tuple, failing.collect())) == [(1, "c", "host_since", "2020-02-31"), (2, "c", "price", "cheap")]
