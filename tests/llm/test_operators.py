@@ -372,6 +372,25 @@ def test_quality_model_on_held_out_rows(spark, empty):
     assert nothing.score(["a", None]).tolist() == [0.5, 0.5]
 
 
+def test_quality_tells_words_of_one_ending_apart(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join(f"{'ab'[i % 2]}{k}ood" for k in random.integers(0, 60, 30)) for i in range(400)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    model = quality_model.fit_quality(docs, docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 2) as label"))
+    assert np.mean((model.score(texts[300:]) >= 0.5) == np.arange(300, 400) % 2) >= 0.97
+
+
+def test_word_vectors_come_from_all_documents(spark):
+    docs = spark.createDataFrame(rows(["one two", "two three", "one two", None, "alone"]), SCHEMA).repartition(3)
+    vocabulary = quality_model.frequent_words(docs, 2)
+    assert vocabulary.tolist() == sorted(Words([b"one two"], PLAIN).key.tolist())
+    index = quality_model.index_vectors(2 + quality_model.ENDINGS).astype(float)
+    one, two, three = quality_model._forms(Words([b"one two three"], quality_model.SPACED), vocabulary)
+    expected = 2 * index[one] + index[three]
+    found = quality_model.word_vectors(docs, vocabulary)[two]
+    assert np.allclose(found, expected / np.linalg.norm(expected)) and three >= 2
+
+
 def test_words_are_found_and_hashed():
     words = Words(["Ab ab!cd".encode(), b"", "é cd".encode()], PLAIN)
     assert words.text.tolist() == [0, 0, 0, 2, 2]
