@@ -69,6 +69,8 @@ def _pooled(raws: list[bytes], vocabulary: np.ndarray, vectors: np.ndarray) -> n
         pair = index[own].astype(np.float32)
         pair[:len(after)] *= index[after]
         pair[len(after):] = 0
+        # The last word of a text has no next one.
+        pair[:len(after)][words.text[at + 1:at + BLOCK + 1] != text[:len(after)]] = 0
         out[text[opens], :SIZE] += np.add.reduceat(vectors[own], opens, axis=0)
         out[text[opens], SIZE:2 * SIZE] += np.add.reduceat(pair, opens, axis=0)
     out[:, :2 * SIZE] /= np.maximum(count, 1)[:, None]

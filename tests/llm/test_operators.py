@@ -391,6 +391,14 @@ def test_word_vectors_come_from_all_documents(spark):
     assert np.allclose(found, expected / np.linalg.norm(expected)) and three >= 2
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    vocabulary = np.sort(Words([b"one two three"], quality_model.SPACED).key)
+    vectors = np.random.default_rng(2).normal(size=(3 + quality_model.ENDINGS, quality_model.SIZE))
+    alone = quality_model._pooled([b"one"], vocabulary, vectors)[0]
+    for other in (b"one", b"two", b"three", b"three two"):
+        assert np.allclose(quality_model._pooled([b"one", other], vocabulary, vectors)[0], alone)
+
+
 def test_words_are_found_and_hashed():
     words = Words(["Ab ab!cd".encode(), b"", "é cd".encode()], PLAIN)
     assert words.text.tolist() == [0, 0, 0, 2, 2]
