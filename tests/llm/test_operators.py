@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staywise.llm import fingerprints, pseudonyms, quality_model, quality_rules, secrets, toxicity
 from staywise.llm.chain import ChainField, chains, fit
 from staywise.llm.components import link_components
@@ -110,6 +111,14 @@ def test_near_duplicate_groups(spark, odd, options):
     assert [found[i]["fingerprint"] % 2**64 for i in range(len(ODD))] == prints.tolist()
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = PROSE[20], PROSE[31], PROSE[42], PROSE[53]
+    docs = spark.createDataFrame(rows([a, a, b, b, c, d, d, d], [7, 7, None, None, None, None, 5, 3]), SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.repartition(3), "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept.collect()) == sorted([(a, 7), (b, 0), (c, 0), (d, 3)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     found = dict(link_components(links).collect())
