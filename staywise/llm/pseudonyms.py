@@ -24,12 +24,16 @@ FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - d
 FOUND = re.compile(r"""
     (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)
-  | (?<![\w-])(?P<date>(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}))(?![\w-])
+  | (?<![\w-])(?P<date>(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}))(?:(?![\w-])|(?=T\d\d))
   | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
+  | (?<![\w])(?P<phone_alone>\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])
   | (?<![\w])(?P<card>\d(?:[ -]?\d){12,18})(?![\w])
   | (?<![\w])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}
       | \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}[.-]\d{3}[.-]\d{4})(?![\w])
 """, re.VERBOSE | re.ASCII)
+#: A phone number at the start of digits that hold no card number.
+PHONE = re.compile(r"\d{3}[.-]\d{3}[.-]\d{4}(?!\w)", re.ASCII)
+GROUP = re.compile(r"[0-9]+")
 
 
 def permute(value: int, size: int, key: bytes, undo: bool = False) -> int:
@@ -73,12 +77,31 @@ def _digits(text: str, move: Callable[[int, int], int], keep: int = 0) -> str:
     return _refill(text, digits[:keep] + str(move(int(tail), 10**len(tail))).zfill(len(tail)))
 
 
-def _card(text: str, move: Callable[[int, int], int]) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1]:
-        return None
-    body = str(move(int(digits[:-1]), 10**(len(digits) - 1))).zfill(len(digits) - 1)
-    return _refill(text, body + check_digit(body))
+def _card_end(text: str) -> int:
+    """Where the shortest valid card number ends that starts the text and fills its groups, or 0."""
+    digits = ""
+    for group in GROUP.finditer(text):
+        digits += group[0]
+        if 13 <= len(digits) <= 19 and check_digit(digits[:-1]) == digits[-1]:
+            return group.end()
+    return 0
+
+
+def _card(text: str, move: Callable[[int, int], int], before: str = "") -> str | None:
+    """The card number at the start of the text; other digits may follow it.
+
+    ``before`` holds digits in front that belong to no card. Numbers that would be read in another
+    way there are passed over, so that the pseudonym is found again where the card was.
+    """
+    made = text[:_card_end(text)]
+    while made:
+        digits = re.sub(r"\D", "", made)
+        body = str(move(int(digits[:-1]), 10**(len(digits) - 1))).zfill(len(digits) - 1)
+        made = _refill(made, body + check_digit(body))
+        if _card_end(made) == len(made) and not any(
+                _card_end(before[g.start():] + made) for g in GROUP.finditer(before)):
+            return made
+    return None
 
 
 def _ip(text: str, move: Callable[[int, int], int]) -> str | None:
@@ -89,8 +112,12 @@ def _ip(text: str, move: Callable[[int, int], int]) -> str | None:
 
 
 def _date(text: str, move: Callable[[int, int], int]) -> str | None:
+    """Day before month in dates that end with the year, unless only the other order is valid."""
     numbers = [int(n) for n in re.split(r"\D", text)]
-    year, month, day = numbers if len(text.split("-")[0]) == 4 else reversed(numbers)
+    year, month, day = numbers if "-" in text else reversed(numbers)
+    swapped = "-" not in text and month > 12
+    if swapped:
+        month, day = day, month
     try:
         place = date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
@@ -98,7 +125,12 @@ def _date(text: str, move: Callable[[int, int], int]) -> str | None:
     if not 0 <= place < DAYS:
         return None
     moved = date.fromordinal(FIRST_DAY + move(place, DAYS))
-    return moved.isoformat() if "-" in text else moved.strftime(f"%d{text[2]}%m{text[5]}%Y")
+    while swapped and moved.day <= 12:  # would be read as day before month
+        moved = date.fromordinal(FIRST_DAY + move(moved.toordinal() - FIRST_DAY, DAYS))
+    if "-" in text:
+        return moved.isoformat()
+    first, second = ("%m", "%d") if swapped else ("%d", "%m")
+    return moved.strftime(f"{first}{text[2]}{second}{text[5]}%Y")
 
 
 def _email(text: str, move: Callable[[int, int], int]) -> str:
@@ -135,14 +167,35 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, Counte
     """The text with every valid value replaced, and how many of each kind there were."""
     counts: Counter = Counter()
 
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
+    def make(kind: str, value: str, **more: str) -> str | None:
         own = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
-        made = MAKERS[kind](match[0], lambda value, size: permute(value, size, own, undo))
-        counts[kind] += made is not None
-        return match[0] if made is None else made
-
-    return FOUND.sub(replace, text), counts
+        return MAKERS[kind](value, lambda number, size: permute(number, size, own, undo), **more)
+
+    parts, done, at = [], 0, 0
+    # Digits that looked like a card and are none: the card may begin at a later group of them.
+    failed, failed_end = 0, 0
+    while match := FOUND.search(text, at):
+        start, end = match.span()
+        kind = match.lastgroup.partition("_")[0]
+        if kind == "card":
+            failed = failed if start < failed_end else start
+            made = make(kind, match[0], before=text[failed:start])
+            if made is None and (phone := PHONE.match(text, start)):
+                kind, made = "phone", make("phone", phone[0])
+                while _card_end(made + text[phone.end():end]):  # would be read as a card
+                    made = make(kind, made)
+            if made is None:
+                failed_end, at = end, GROUP.match(text, start).end()
+                continue
+            end = start + len(made)
+        else:
+            made = make(kind, match[0])
+        at, failed_end = end, 0
+        if made is not None:
+            counts[kind] += 1
+            parts += [text[done:start], made]
+            done = end
+    return "".join(parts) + text[done:], counts
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:

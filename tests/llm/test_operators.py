@@ -141,6 +141,23 @@ def test_pseudonyms_keep_the_format_and_can_be_undone():
     assert pseudonyms.pseudonymise(made, b"key", undo=True)[0] == PERSONAL
 
 
+@pytest.mark.parametrize("text, kinds", [
+    ("4111 1111 1111 1111 12/25", {"card": 1}),
+    ("4111 1111 1111 1111 123", {"card": 1}),
+    ("no 12 4111 1111 1111 1111", {"card": 1}),
+    ("555-123-4567 2021-03-04", {"phone": 1, "date": 1}),
+    ("555-123-4567-8901-22", {"phone": 1}),
+    ("at 2021-03-04T10:00", {"date": 1}),
+    ("on 03/25/2021, 25/03/2021", {"date": 2}),
+])
+def test_values_beside_other_digits_are_replaced(text, kinds):
+    for key in (b"%d" % i for i in range(40)):
+        made, counts = pseudonyms.pseudonymise(text, key)
+        assert +counts == kinds and len(made) == len(text)
+        assert not any(v in made for v in ("4111 1111 1111 1111", "555-123-4567", "2021-03-04", "03/25/2021", "25/03/2021"))
+        assert pseudonyms.pseudonymise(made, key, undo=True) == (text, counts)
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(i, 1000, b"k") for i in range(1000)) == list(range(1000))
 
