@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +36,15 @@ class Encoder:
     The tokenizer starts a new token at a single space before a word. A text cut there gives the
     same ids part by part, and parts repeat, so each is encoded once and kept by its hash. A text
     with white space after a space is encoded whole, since the tokenizer may take such a run as
-    one. Strings of special tokens are ordinary text.
+    one. So is a text that holds an added token, such as an end-of-text mark, which has an id of
+    its own. The tokenizer's JSON file beside the vocabulary lists those.
     """
 
     def __init__(self, path: str, most: int = 500_000):
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as description:
+            self.added = {t["content"]: t["id"] for t in json.load(description)["added_tokens"]}
+        # The empty pattern that no added tokens would give must not match.
+        self.marks = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -60,7 +67,11 @@ class Encoder:
         return _encoders[path]
 
     def whole(self, raw: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(raw.decode("utf-8", "replace")), np.uint32)
+        text, ids, done = raw.decode("utf-8", "replace"), [], 0
+        for mark in self.marks.finditer(text):
+            ids += [*self.encoding.encode_ordinary(text[done:mark.start()]), self.added[mark[0]]]
+            done = mark.end()
+        return np.array(ids + self.encoding.encode_ordinary(text[done:]), np.uint32)
 
     def _learn(self, keys: np.ndarray, parts: list[bytes], opening: np.ndarray) -> None:
         """Add the ids of new parts: each with the space before it, or none if it opens a text."""
@@ -93,6 +104,8 @@ class Encoder:
             fallback = np.zeros(len(raws), bool)
             # The space that divides two texts is not part of either.
             fallback[odd_text[odd != edge[odd_text + 1] - 1]] = True
+            for mark in map(str.encode, self.added):
+                fallback |= [mark in raw for raw in raws]
             cut = np.flatnonzero(~fallback[words.text])
             text, start, end = words.text[cut], words.start[cut], words.end[cut]
             opening = start == edge[text]

@@ -19,6 +19,7 @@ from staywise.llm.near_duplicates import VantageTree, _bands, group_near, near_d
 from staywise.llm.packing import pack_documents, places, plan
 from staywise.llm.sharding import cut_positions, shard_documents
 from staywise.llm.tables import word_count
+from staywise.llm.tokens import Encoder
 from staywise.llm.words import PLAIN, Words
 
 SCHEMA = "doc_id long, text string, source string, size int, _group string, label string"
@@ -283,7 +284,6 @@ def test_packed_ids_are_the_documents(spark, odd, empty):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     out = pack_documents(odd, capacity=256).collect()
     ids, used = defaultdict(list), defaultdict(list)
     for r in sorted(out, key=lambda r: (r["doc_id"], r["piece"])):
@@ -304,6 +304,17 @@ def test_packed_ids_are_the_documents(spark, odd, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_added_tokens_have_their_own_id():
+    from tokenizers import Tokenizer
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mark = "<|endoftext|>"
+    texts = [mark, f"one {mark} two", f"a{mark}{mark}b  c \n{mark}  ", "<|endof text|>", "plain text", f"é {mark}\n\n x"]
+    found = [ids.tolist() for ids in Encoder.cached(os.environ["TOKENIZER_DIR"]).encode(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts] and found[0] == [50256]
+
+
 # Secrets. All credentials are made up for the test.
 
 def test_secret_patterns():
