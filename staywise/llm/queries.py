@@ -15,8 +15,15 @@ from staywise.llm.near_duplicates import near_duplicates as find_near_duplicates
 from staywise.llm.packing import pack_documents
 from staywise.llm.sharding import shard_documents as place_in_shards
 from staywise.llm.tables import read_table
+from staywise.llm.url_rules import UrlRule, judge_urls
 
 SOURCE_WEIGHTS = (3, 1, 2)
+#: Hosts and the starts of paths, with the verdict on their pages.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+              "com/fr/": "allow", "com/de/": "block"}
+#: Words in hosts or paths that mark pages without use for training, where no site rule applies.
+JUNK_WORDS = ["adult", "betting", "casino", "cheap", "escort", "jackpot", "lottery", "pills", "poker", "porn",
+              "replica", "sex", "slots", "spam", "torrent", "viagra", "warez", "xxx"]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -130,3 +137,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page: by the longest site rule, else by words that mark junk."""
+    sites = [UrlRule(f"||{site}", verdict, rank=1) for site, verdict in SITE_RULES.items()]
+    junk = [UrlRule(f"^{word}^", "block") for word in JUNK_WORDS]
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), [*sites, *junk])
+    site = F.when(F.startswith("rule", F.lit("||")), F.substring("rule", 3, 2**31 - 1))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", F.col("rule").alias("pattern"))
