@@ -63,7 +63,8 @@ def count_words(addresses: DataFrame, words: set[str]) -> dict[str, int]:
     address = F.lower(F.col(addresses.columns[0]))
     held = addresses.select(F.explode(F.array_distinct(F.split(address, "[^a-z0-9]+"))).alias("word"))
     known = addresses.sparkSession.createDataFrame([(w,) for w in sorted(words)], "word string")
-    return {r["word"]: r["count"] for r in held.join(known, "word").groupBy("word").count().collect()}
+    # Counted before the join, so that a word of most addresses is one row there.
+    return {r["word"]: r["count"] for r in held.groupBy("word").count().join(known, "word").collect()}
 
 
 class RuleIndex:
