@@ -133,7 +133,9 @@ def parse_list(c: str | Column) -> Column:
     c = _col(c)
     quoted = F.regexp_extract_all(c, F.lit(f"({_ITEM})"), F.lit(1))
     items = F.transform(quoted, lambda q: _unescape(F.substring(q, F.lit(2), F.length(q) - 2)))
-    return F.when(c.isNotNull() & c.rlike(LIST_PATTERN), items).otherwise(F.array().cast("array<string>"))
+    # The JSON reader takes both quotes and is faster, but has escapes of its own.
+    as_json = F.when(~c.rlike(r"\\[^u\"\\]"), F.from_json(c, "array<string>", {"allowUnquotedControlChars": "true"}))
+    return F.when(c.rlike(LIST_PATTERN), F.coalesce(as_json, items)).otherwise(F.array().cast("array<string>"))
 
 
 def _unescape(text: Column) -> Column:

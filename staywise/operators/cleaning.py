@@ -20,11 +20,12 @@ LABEL_REQUIRED = ["first_review", "last_review", "review_scores_rating"]
 
 
 def row_digest(columns: Sequence[str], df: DataFrame) -> Column:
-    """SHA-256 of a row's values under their names; equal for equal rows only, null unlike empty."""
-    # Adding 0.0 turns -0.0, which equals 0.0, into the same text.
-    values = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
-              else F.col(f.name) for f in df.schema.fields if f.name in set(columns)]
-    return F.sha2(F.to_json(F.struct(*values)), 256)
+    """128 hashed bits of a row's values and the places of its nulls, which the hashes pass over."""
+    # Adding 0.0 turns -0.0, which equals 0.0, into the same bits.
+    values = [qcol(f.name) + F.lit(0.0) if isinstance(f.dataType, (DoubleType, FloatType)) else qcol(f.name)
+              for f in df.schema.fields if f.name in set(columns)]
+    nulls = F.concat(*(F.when(v.isNull(), "1").otherwise("0") for v in values))
+    return F.struct(F.xxhash64(nulls, *values).alias("a"), F.xxhash64(*values[::-1], nulls, F.lit(1)).alias("b"))
 
 
 def dedupe_keep_first(df: DataFrame, key: str = "id", copies: str | None = None,

@@ -6,8 +6,9 @@ a feature, so the state is as wide as the feature table); applying it is a singl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,27 @@ def distinct_levels(df: DataFrame, column: str) -> list[str]:
     return [r[column] for r in levels.collect()]
 
 
+def used_levels(df: DataFrame, columns: Sequence[str], list_columns: Sequence[str] = (),
+                rare: Mapping[str, int] | None = None) -> dict[str, list[str | None]]:
+    """Distinct non-null values of text and list columns in code-point order, from one pass.
+
+    Values of a column in ``rare`` that fewer rows hold than it says come back as one None at the end.
+    """
+    def pair(column: str, value: Column) -> Column:
+        return F.struct(F.lit(column).alias("column"), value.alias("value"))
+
+    pairs = F.concat(F.array(*(pair(c, F.col(c)) for c in columns)),
+                     *(F.transform(F.coalesce(c, F.array().cast("array<string>")), partial(pair, c)) for c in list_columns))
+    counts = df.select(F.inline(pairs)).where("value is not null").groupBy("column", "value").count()
+    few = F.lit(False)
+    for column, least in (rare or {}).items():
+        few |= (F.col("column") == column) & (F.col("count") < least)
+    found: dict[str, list[str | None]] = {c: [] for c in (*columns, *list_columns)}
+    for r in counts.select("column", F.when(~few, F.col("value")).alias("value")).distinct().collect():
+        found[r["column"]].append(r["value"])
+    return {c: sorted(levels, key=lambda v: (v is None, v)) for c, levels in found.items()}
+
+
 def restrict_to(c: str | Column, vocabulary: Sequence[str]) -> Column:
     """Keep only vocabulary elements of an array, preserving order and repeats."""
     c = F.col(c) if isinstance(c, str) else c
@@ -122,6 +144,12 @@ def multi_hot_columns(list_col: str, labels: Sequence[str]) -> dict[str, Column]
     return {f"{list_col}_{lab}": F.array_contains(arr, F.lit(lab)).cast("int") for lab in labels}
 
 
+def multi_hot_array(list_col: str, labels: Sequence[str]) -> Column:
+    """``multi_hot_columns`` as one array in the order of the labels."""
+    held = F.coalesce(F.col(list_col), F.array().cast("array<string>"))
+    return F.transform(F.lit(list(labels)).cast("array<string>"), lambda label: F.array_contains(held, label).cast("int"))
+
+
 def one_hot_columns(column: str, levels: Sequence[str], drop_first: bool = True) -> dict[str, Column]:
     """0/1 column per level (first level dropped); null gives 0 everywhere."""
     keep = list(levels)[1:] if drop_first else list(levels)

@@ -27,15 +27,20 @@ def _hash(seed: int, salt: str, key: str) -> Column:
     return unit_hash(seed, salt, F.col(key))
 
 
-def hash_cut(df: DataFrame, take: int, seed: int, salt: str, key: str = "id",
-             bucket_bits: int = 16) -> tuple[int, int, int] | None:
-    """(bucket, hash, key) of the ``take``-th smallest row by (hash, key), or None if take <= 0."""
-    if take <= 0:
-        return None
+def share_cut(df: DataFrame, ratio: float, seed: int, salt: str, key: str = "id",
+              bucket_bits: int = 16) -> tuple[tuple[int, int, int] | None, int]:
+    """(bucket, hash, key) of the last of the first ceil(ratio * n) rows by (hash, key), and n.
+
+    The cut is None if no row is taken.
+    """
     shift = 63 - bucket_bits
     hashed = df.select(F.col(key).alias("_k"), _hash(seed, salt, key).alias("_h"))
     counts = sorted((r["_b"], r["_n"]) for r in hashed.groupBy(
         F.shiftright("_h", shift).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    rows = sum(n for _, n in counts)
+    take = holdout_count(rows, ratio)
+    if take <= 0:
+        return None, rows
     before = 0
     for bucket, n in counts:
         if before + n >= take:
@@ -44,9 +49,9 @@ def hash_cut(df: DataFrame, take: int, seed: int, salt: str, key: str = "id",
                       .withColumn("_r", F.row_number().over(
                           Window.partitionBy(F.shiftright("_h", shift)).orderBy("_h", "_k"))))
             row = ranked.where(F.col("_r") == need).select("_h", "_k").first()
-            return bucket, row["_h"], row["_k"]
+            return (bucket, row["_h"], row["_k"]), rows
         before += n
-    return counts[-1][0], None, None  # take >= n: everything falls below the cut
+    return (counts[-1][0], None, None), rows  # everything falls below the cut
 
 
 def in_first(cut: tuple[int, int, int] | None, seed: int, salt: str, key: str = "id") -> Column:
@@ -64,8 +69,7 @@ def assign_split(df: DataFrame, ratio: float = 0.2, seed: int = 42, key: str = "
                  column: str = "split", first: str = "test", rest: str = "train",
                  salt: str = "split") -> DataFrame:
     """Add ``column``: exactly ceil(ratio * n) rows get ``first``, the others ``rest``."""
-    n = df.count()
-    cut = hash_cut(df, holdout_count(n, ratio), seed, salt, key)
+    cut, _ = share_cut(df, ratio, seed, salt, key)
     return df.withColumn(column, F.when(in_first(cut, seed, salt, key), F.lit(first))
                          .otherwise(F.lit(rest)))
 
@@ -76,8 +80,7 @@ def three_way_split(df: DataFrame, test_ratio: float = 0.2, val_ratio: float = 0
     become ``validation`` with an independent draw (salted differently)."""
     first = assign_split(df, test_ratio, seed, key, column)
     train = first.where(F.col(column) == "train")
-    t = train.count()
-    cut = hash_cut(train, holdout_count(t, val_ratio), seed, "validation", key)
+    cut, _ = share_cut(train, val_ratio, seed, "validation", key)
     return first.withColumn(column, F.when(
         (F.col(column) == "train") & in_first(cut, seed, "validation", key),
         F.lit("validation")).otherwise(F.col(column)))

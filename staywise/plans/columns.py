@@ -23,7 +23,6 @@ from staywise.plans.listings import (DATE_COLUMNS, FLAG_COLUMNS, IMPUTED_COLUMNS
                                      convert_dates, days_since_name)
 from staywise.sources.listings import (city_tables, read_listing_tables, read_listings)
 from staywise.session import fresh_workspace, path_exists
-from staywise.sources.store import write_table
 
 
 def read_listing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,8 +123,8 @@ def validate_listing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     root = fresh_workspace(spark, "validate_listing_rows")
     clean, failing = split_convertible(read_listings(spark, sf_dir))
-    write_table(failing.withColumn("quarantined_at", F.current_timestamp()), f"{root}/quarantine")
-    write_table(clean, f"{root}/clean")
+    failing.withColumn("quarantined_at", F.current_timestamp()).write.parquet(f"{root}/quarantine")
+    clean.write.parquet(f"{root}/clean")
     return spark.read.parquet(f"{root}/quarantine").drop("quarantined_at")
 
 

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from staywise.functions import (day_offset, flag_to_number, parse_list, parse_money,
                                 parse_percent, response_time_code)
 from staywise.operators.cleaning import NIGHT_COLUMNS
-from staywise.operators.encoders import (EncoderState, distinct_levels, fold_rare,
-                                         frequent_levels, list_labels, multi_hot_columns,
-                                         one_hot_columns, qcol, top_k_elements)
+from staywise.operators.encoders import (OTHER, EncoderState, fold_rare, multi_hot_array,
+                                         one_hot_columns, qcol, top_k_elements, used_levels)
 
 LABEL = "review_scores_rating"
 DATE_COLUMNS = ["last_scraped", "host_since", "first_review", "last_review"]
 FLAG_COLUMNS = ["host_is_superhost", "host_has_profile_pic", "instant_bookable"]
 RATE_COLUMNS = ["host_response_rate", "host_acceptance_rate"]
 LIST_COLUMNS = ["host_verifications", "amenities"]
+# Texts that no feature is made of.
+UNUSED_TEXTS = ["name", "description", "neighbourhood", "license"]
 CATEGORY_COLUMNS = ["property_type", "room_type", "city"]
 # The eighteen listing columns read as plain doubles.
 NUMERIC_COLUMNS = [
@@ -97,27 +98,27 @@ def fit_listing_encoders(parsed: DataFrame, key: str = "id",
                          rare_threshold: int = RARE_THRESHOLD, top_k: int = TOP_AMENITIES
                          ) -> ListingEncoders:
     """Fit verification labels, the top-k amenities, frequent property types and levels."""
-    st = EncoderState()
-    st.multi_hot["host_verifications"] = list_labels(parsed, "host_verifications")
+    levels = used_levels(parsed, CATEGORY_COLUMNS, ["host_verifications"], {"property_type": rare_threshold})
     top = [r["item"] for r in top_k_elements(parsed, "amenities", top_k, key).collect()]
-    st.multi_hot["amenities"] = sorted(top)
-    st.frequent["property_type"] = frequent_levels(parsed, "property_type", rare_threshold)
-    folded = parsed.select(fold_rare("property_type", st.frequent["property_type"]).alias("property_type"),
-                           "room_type", "city")
-    for c in CATEGORY_COLUMNS:
-        st.one_hot[c] = distinct_levels(folded, c)
-    return ListingEncoders(st, top)
+    frequent = [v for v in levels["property_type"] if v is not None]
+    folded = {OTHER if v is None else v for v in levels["property_type"]}
+    return ListingEncoders(EncoderState(
+        {"host_verifications": levels["host_verifications"], "amenities": sorted(top)},
+        {c: sorted(folded) if c == "property_type" else levels[c] for c in CATEGORY_COLUMNS},
+        {"property_type": frequent}), top)
 
 
 def apply_listing_encoders(parsed: DataFrame, enc: ListingEncoders) -> DataFrame:
     """Replace list and category columns by their 0/1 feature columns."""
     st = enc.state
     names = enc.column_names()
-    df = parsed.withColumn("property_type", fold_rare("property_type", st.frequent["property_type"]))
+    # Each list becomes one array of 0 and 1 first, so that it is searched in one place and not per column.
+    df = parsed.withColumns({"property_type": fold_rare("property_type", st.frequent["property_type"]),
+                             **{c: multi_hot_array(c, labels) for c, labels in st.multi_hot.items()}})
     cols: dict[str, Column] = {}
     for c, labels in st.multi_hot.items():
-        for feat, expr in multi_hot_columns(c, labels).items():
-            cols[names[feat]] = expr
+        for i, label in enumerate(labels):
+            cols[names[f"{c}_{label}"]] = F.get(c, F.lit(i))
     for c, levels in st.one_hot.items():
         for feat, expr in one_hot_columns(c, levels).items():
             cols[names[feat]] = expr

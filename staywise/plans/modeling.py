@@ -24,12 +24,12 @@ from staywise.operators.splitting import assign_split, three_way_split
 from staywise.plans.columns import ALL_COLUMNS_SQL, LISTINGS_WITH_IDS_SQL, clean_token_sql
 from staywise.plans.listings import IMPUTED_COLUMNS, LABEL, model_features, rated
 from staywise.plans.preprocess import PreprocessConfig, preprocess, preprocess_folder
-from staywise.plans.training import (feature_columns, fit_linear_on, load_scoring_state,
-                                     score_raw, train_linear_baseline)
+from staywise.plans.training import (BASELINE, ScoringState, feature_columns, fit_linear_on,
+                                     load_scoring_state, save_linear, score_raw, train_linear_baseline)
 from staywise.session import fresh_workspace
 from staywise.sources.listings import LA, NY, read_listings
-from staywise.sources.store import (DATASETS, read_runs, read_split, split_alignment,
-                                    version_path, write_split, write_table)
+from staywise.sources.store import (current, new_write, publish, read_data, read_dataset, read_runs,
+                                    split_alignment, write_data)
 
 
 # --- the stand-in model: mean rating per room type, fitted on Los Angeles ----------
@@ -140,8 +140,8 @@ def price_only_baseline(spark: SparkSession, sf_dir: str, ratio: float = 0.2, se
     """How well price alone predicts the rating, after dedupe and the label drop."""
     rows = drop_unlabelled(dedupe_keep_first(read_listings(spark, sf_dir), keep=["price", *LABEL_REQUIRED]))
     path = f"{fresh_workspace(spark, 'price_only_baseline')}/rows"
-    write_table(rows.select("id", F.coalesce(parse_money("price"), F.lit(0.0)).alias("price"),
-                            F.col(LABEL).alias("y_true")), path)
+    rows.select("id", F.coalesce(parse_money("price"), F.lit(0.0)).alias("price"),
+                F.col(LABEL).alias("y_true")).write.parquet(path)
     split = assign_split(spark.read.parquet(path), ratio, seed)
     train = split.where(F.col("split") == "train")
     model = fit_least_squares(train, ["price"], "y_true")
@@ -164,18 +164,28 @@ def preprocess_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_versioned_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the version twice (the second write replaces the first) and report what it holds."""
+    """Write the version a second time, which replaces the first, and report what reading it back gives."""
     root, result = _preprocessed(spark, sf_dir, "export_versioned_split")
-    # Rewrite the version from the rows computed from the raw tables (never from
-    # the files being replaced); the second write must replace, not append.
-    written = write_split(result.table, "split", LABEL, root, "v1")
-    return spark.createDataFrame([(d, *written[d]) for d in DATASETS],
-                                 "dataset string, rows bigint, columns int")
+    path = new_write(root, "v1")
+    publish(spark, path, write_data(read_data(spark, result.write), path))
+    return dataset_sizes(spark, root, "v1")
+
+
+def dataset_sizes(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """Rows and columns of each dataset of a version, read back and checked against what was written."""
+    write = current(spark, root, version)
+    found = {}
+    for name, size in write.datasets().items():
+        table = read_dataset(spark, write, name, LABEL)
+        found[name] = table.count(), len(table.columns)
+        if found[name] != size:
+            raise ValueError(f"{name} of {write.path} holds {found[name]} rows and columns, written were {size}")
+    return spark.createDataFrame([(d, *size) for d, size in found.items()], "dataset string, rows bigint, columns int")
 
 
 def read_versioned_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     root, _ = _preprocessed(spark, sf_dir, "read_versioned_split")
-    return split_alignment(spark, root, "v1")
+    return split_alignment(spark, current(spark, root, "v1"), LABEL)
 
 
 def train_linear_baseline_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -192,7 +202,7 @@ def run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written processed table in long form, without the randomly imputed columns."""
     _, result = _preprocessed(spark, sf_dir, "processed_feature_table")
-    processed = result.processed
+    processed = read_dataset(spark, result.write, "processed", LABEL)
     features = [c for c in processed.columns if c not in ("id", LABEL, *IMPUTED_COLUMNS)]
     # A column may carry a suffix where two features differ only in case.
     names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
@@ -203,7 +213,7 @@ def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def processed_feature_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The schema kept with a version: source column, encoder and level of every feature."""
     _, result = _preprocessed(spark, sf_dir, "processed_feature_schema")
-    return spark.read.parquet(f"{result.path}/schema")
+    return spark.read.parquet(f"{result.write.path}/schema")
 
 
 def column_profile(processed: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -220,7 +230,7 @@ def profile_snapshots(spark: SparkSession, tables: Sequence[tuple[str, str]], ro
     """
     result = preprocess(spark, tables, root, PreprocessConfig(version="v1"))
     names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
-    return column_profile(result.processed.drop(*IMPUTED_COLUMNS), names)
+    return column_profile(read_dataset(spark, result.write, "processed", LABEL).drop(*IMPUTED_COLUMNS), names)
 
 
 def rating_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -269,7 +279,7 @@ def linear_report(processed: DataFrame, ratio: float = 0.2, seed: int = 42) -> L
 
 def linear_regression_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, result = _preprocessed(spark, sf_dir, "linear_regression_report")
-    report = linear_report(result.processed)
+    report = linear_report(read_dataset(spark, result.write, "processed", LABEL))
     report.coefficients.count()
     report.sample.count()
     return report.metrics
@@ -286,8 +296,8 @@ def score_new_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = _trained_version(spark, sf_dir, "score_new_listings")
     state = load_scoring_state(spark, root, "v1")
     scored = score_raw(read_listings(spark, sf_dir), state)
-    out = f"{version_path(root, 'v1')}/scored"
-    scored.write.mode("overwrite").parquet(out)
+    out = f"{new_write(root, 'scored')}/rows"
+    scored.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -295,17 +305,17 @@ def model_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score with the in-memory state and with the state reloaded in a fresh session."""
     root = fresh_workspace(spark, "model_round_trip")
     result = preprocess_folder(spark, sf_dir, root, PreprocessConfig(version="v1"))
-    data = read_split(spark, root, "v1", LABEL)
+    data = read_data(spark, result.write)
     features = feature_columns(data)
     scaler, model, _ = fit_linear_on(data, features)
-    from staywise.plans.training import ScoringState, save_linear
-    base = version_path(root, "v1")
+    base = new_write(result.write.path, BASELINE)
     save_linear(spark, scaler, model, f"{base}/model")
+    publish(spark, base)
     before = ScoringState(result.fitted, scaler, model)
     fresh = spark.newSession()
     after = load_scoring_state(fresh, root, "v1")
     reloaded_out = f"{base}/scored_after_reload"
-    score_raw(read_listings(fresh, sf_dir), after).write.mode("overwrite").parquet(reloaded_out)
+    score_raw(read_listings(fresh, sf_dir), after).write.parquet(reloaded_out)
     saved = score_raw(read_listings(spark, sf_dir), before).select(
         "id", F.col("prediction").alias("prediction_saved"))
     loaded = spark.read.parquet(reloaded_out).select(

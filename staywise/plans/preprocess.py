@@ -12,7 +12,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.cleaning import (backfill_from_text, dedupe_keep_first,
@@ -20,13 +20,13 @@ from staywise.operators.cleaning import (backfill_from_text, dedupe_keep_first,
 from staywise.operators.encoders import EncoderState, qcol
 from staywise.operators.imputation import (ColumnDonors, HotDeckModel, fit_hot_deck,
                                            transform_hot_deck)
-from staywise.operators.splitting import assign_split
+from staywise.operators.splitting import in_first, share_cut
 from staywise.plans.listings import (DATE_COLUMNS, FLAG_COLUMNS, IMPUTED_COLUMNS, LABEL, LIST_COLUMNS,
-                                     RATE_COLUMNS, ListingEncoders, days_since_name,
+                                     RATE_COLUMNS, UNUSED_TEXTS, ListingEncoders, days_since_name,
                                      apply_listing_encoders, convert_types,
                                      fit_listing_encoders, null_night_outliers, parse_lists)
 from staywise.sources.listings import city_tables, read_listing_csv, read_listing_tables
-from staywise.sources.store import version_path, write_split, write_table
+from staywise.sources.store import SPLITS, Published, new_write, publish, write_data
 
 
 @dataclass
@@ -51,34 +51,18 @@ class FittedPreprocessing:
 
 @dataclass
 class PreprocessResult:
-    processed: DataFrame            # id, features, label (read back from storage)
-    table: DataFrame                # the same rows computed from the raw tables
-    stages: list[tuple[str, int, int]]
+    write: Published
+    stages: list[tuple[str, int, int]]      # name, rows, columns
     fitted: FittedPreprocessing
-    path: str
 
 
-def clean_rows(raw: DataFrame, cfg: PreprocessConfig, fitted: FittedPreprocessing | None = None,
-               draw_key=None) -> tuple[DataFrame, HotDeckModel | None]:
-    """Imputation, backfill of bathrooms; fits the imputer unless one is given."""
-    df = raw
-    imputer = fitted.imputer if fitted is not None else None
-    if cfg.handle_missing_values:
-        if imputer is None:
-            imputer = fit_hot_deck(df, IMPUTED_COLUMNS, seed=cfg.seed)
-        df = transform_hot_deck(df, imputer, draw_key=draw_key)
-    return df, imputer
-
-
-def convert_and_encode(df: DataFrame, cfg: PreprocessConfig, encoders: ListingEncoders | None,
-                       cached: list[DataFrame] | None = None) -> tuple[DataFrame, ListingEncoders | None]:
-    """Numbers and 0/1 features; fits the encoders unless given, and then adds to ``cached``."""
+def convert_and_encode(df: DataFrame, cfg: PreprocessConfig, encoders: ListingEncoders | None
+                       ) -> tuple[DataFrame, ListingEncoders | None]:
+    """Numbers and 0/1 features from rows with parsed lists; fits the encoders unless given."""
     if cfg.handle_column_types:
-        parsed = parse_lists(convert_types(df))
-        if encoders is None:
-            cached.append(parsed.persist())
-            encoders = fit_listing_encoders(parsed)
-        df = apply_listing_encoders(parsed, encoders)
+        df = convert_types(df)
+        encoders = encoders or fit_listing_encoders(df)
+        df = apply_listing_encoders(df, encoders)
     if cfg.handle_outliers and "minimum_nights" in df.columns:
         df = null_night_outliers(df)
     return df, encoders
@@ -86,46 +70,47 @@ def convert_and_encode(df: DataFrame, cfg: PreprocessConfig, encoders: ListingEn
 
 def preprocess(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str,
                cfg: PreprocessConfig = PreprocessConfig()) -> PreprocessResult:
-    """Run every stage and write version ``cfg.version`` under ``root`` (overwriting it).
+    """Run every stage and publish version ``cfg.version`` under ``root``, in place of an earlier one.
 
     ``tables`` names each city's snapshot; those ending in ``.csv`` are read as CSV with a header.
+    The deduplicated rows are cached once, without the texts that no feature uses; what is fitted and
+    written afterwards starts from them. Rows are counted as they pass. A stage's columns are those of
+    its table, read or not.
     """
-    stages: list[tuple[str, int, int]] = []
-    cached: list[DataFrame] = []
     as_csv = {path.rstrip("/").endswith(".csv") for _, path in tables}
     if len(as_csv) > 1:
         raise ValueError("snapshots must be all CSV or all Parquet")
     raw = read_listing_csv(spark, tables) if as_csv == {True} else read_listing_tables(spark, tables)
-    stages.append(("loaded", raw.count(), len(raw.columns)))
-    df = raw
+    width = len(raw.columns)
+    loaded, unique = Observation("loaded"), Observation("deduplicated")
+    df = raw.observe(loaded, F.count(F.lit(1)).alias("rows"))
     if cfg.drop_duplicate_rows:
-        df = dedupe_keep_first(df).persist()
-        cached.append(df)
-        stages.append(("deduplicated", df.count(), len(df.columns)))
+        df = dedupe_keep_first(df, keep=[c for c in raw.columns if c not in ("id", *UNUSED_TEXTS)]) \
+            .observe(unique, F.count(F.lit(1)).alias("rows"))
+    cached = df = (parse_lists(df) if cfg.handle_column_types else df).persist()
     imputer = None
     if cfg.handle_missing_values:
-        df, imputer = clean_rows(df, cfg)
-        df = backfill_from_text(drop_unlabelled(df)).persist()
-        cached.append(df)
-        stages.append(("labelled", df.count(), len(df.columns)))
-    df, encoders = convert_and_encode(df, cfg, None, cached)
+        imputer = fit_hot_deck(df, IMPUTED_COLUMNS, seed=cfg.seed)
+        df = backfill_from_text(drop_unlabelled(transform_hot_deck(df, imputer)))
+    cut, rows = share_cut(df, cfg.test_ratio, cfg.seed, "split")
+    df, encoders = convert_and_encode(df, cfg, None)
     final = fill_zero(keep_numeric(df))
     features = [c for c in final.columns if c not in ("id", LABEL)]
-    final = final.persist()
-    cached.append(final)
-    split = assign_split(final, cfg.test_ratio, cfg.seed).select(
-        "id", *[qcol(f) for f in features], LABEL, "split")
-    base = version_path(root, cfg.version)
-    written = write_split(split, "split", LABEL, root, cfg.version)
-    stages.append(("train", written["y_train"][0], written["processed"][1]))
-    stages.append(("test", written["y_test"][0], written["processed"][1]))
+    in_test = in_first(cut, cfg.seed, "split")
+    path = new_write(root, cfg.version)
+    sizes = write_data(final.select("id", *map(qcol, features), LABEL,
+                                    F.when(in_test, "test").otherwise("train").alias("split")), path)
+    cached.unpersist()
     fitted = FittedPreprocessing(cfg, imputer, encoders, features)
-    save_fitted(spark, fitted, f"{base}/state")
+    save_fitted(spark, fitted, f"{path}/state")
     if encoders is not None:
-        write_table(spark.createDataFrame(feature_schema(features, encoders), FEATURE_SCHEMA), f"{base}/schema")
-    for frame in cached:
-        frame.unpersist()
-    return PreprocessResult(spark.read.parquet(f"{base}/processed"), split, stages, fitted, base)
+        spark.createDataFrame(feature_schema(features, encoders), FEATURE_SCHEMA).write.parquet(f"{path}/schema")
+    stages = [("loaded", loaded.get["rows"], width)]
+    if cfg.drop_duplicate_rows:
+        stages.append(("deduplicated", unique.get["rows"], width))
+    if cfg.handle_missing_values:
+        stages.append(("labelled", rows, width - 1))
+    return PreprocessResult(publish(spark, path, sizes), [*stages, *((s, *sizes[s]) for s in SPLITS)], fitted)
 
 
 FEATURE_SCHEMA = "feature string, source_column string, encoder string, level string, column_name string"
@@ -152,7 +137,7 @@ def preprocess_folder(spark: SparkSession, sf_dir: str, root: str,
 # --- fitted state persistence -------------------------------------------------------
 
 def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) -> None:
-    """Write the fitted state as small tables under ``path`` (overwriting)."""
+    """Write the fitted state as a small table under the new folder ``path``."""
     meta = {"config": fitted.config.__dict__, "features": fitted.features}
     if fitted.imputer is not None:
         meta["imputer"] = {"seed": fitted.imputer.seed}
@@ -161,8 +146,7 @@ def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) ->
         st = fitted.encoders.state
         meta["encoders"] = {"multi_hot": st.multi_hot, "one_hot": st.one_hot,
                             "frequent": st.frequent, "top_amenities": fitted.encoders.top_amenities}
-    spark.createDataFrame([(json.dumps(meta),)], "state string").coalesce(1).write.mode(
-        "overwrite").parquet(f"{path}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "state string").coalesce(1).write.parquet(f"{path}/meta")
 
 
 def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
@@ -198,7 +182,8 @@ def transform_raw(raw: DataFrame, fitted: FittedPreprocessing, keep=()) -> DataF
         df = transform_hot_deck(df, fitted.imputer, draw_key=row_fingerprint())
         df = backfill_from_text(df)
     carried = {"_city": F.col("city"), **{f"_keep_{k}": F.col(k) for k in keep}}
-    df, _ = convert_and_encode(df.withColumns(carried), cfg, fitted.encoders)
+    df = df.withColumns(carried)
+    df, _ = convert_and_encode(parse_lists(df) if cfg.handle_column_types else df, cfg, fitted.encoders)
     present = set(df.columns)
     cols = [F.col("id"), F.col("_city").alias("city"), *[F.col(f"_keep_{k}") for k in keep]]
     cols += [F.coalesce(qcol(f).cast("double"), F.lit(0.0)).alias(f) if f in present

@@ -1,101 +1,117 @@
-"""Versioned storage: split datasets, fitted state and the run log.
-
-A version is a folder under a storage root:
-
-    <root>/<version>/processed        every row: id, features, label (wide)
-    <root>/<version>/X_train, X_test  features and id of one split
-    <root>/<version>/y_train, y_test  id and label of one split
-    <root>/<version>/state/...        fitted preprocessing and model state
-    <root>/<version>/predictions/...  per-row predictions, partitioned by split
-    <root>/<version>/metrics          the metrics summary
-    <root>/runs                       append-only run log
-
-Writes of a version overwrite it; the run log only ever appends.
+"""Versioned storage: datasets, fitted state, models and the run log.
+
+    <root>/<version>/<write>/data/split=...   every row once: id, features, label
+    <root>/<version>/<write>/...              what was fitted on the way (state, schema)
+    <root>/<version>/<write>/published        written last: rows and columns per split
+    <root>/<version>/<write>/<model>/<write>  models of these data, published the same way
+    <root>/runs                               append-only run log
+
+Every write has a folder of its own, named by its time. It counts from the moment its small
+``published`` table is there, and then replaces the one before it. So a reader sees the whole old
+version or the whole new one, also when a write fails half-way. Replaced and failed writes stay
+until the storage's own clean-up removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.encoders import qcol
 from staywise.session import path_exists
 
 DATASETS = ["X_train", "X_test", "y_train", "y_test", "processed"]
+SPLITS = ["train", "test"]
 RUN_SCHEMA = ("run_name string, model string, version string, params map<string,string>, "
               "metrics map<string,double>, logged_at timestamp")
+PUBLISHED_SCHEMA = "folder string, split string, rows bigint, columns int"
 
 
-def version_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{version}"
+@dataclass(frozen=True)
+class Published:
+    """A finished write: its folder, and rows and columns per split if it holds data."""
+    path: str
+    sizes: dict[str, tuple[int, int]]
 
+    def datasets(self) -> dict[str, tuple[int, int]]:
+        """Rows and columns of each dataset that ``read_dataset`` knows."""
+        (train, width), (test, _) = (self.sizes[s] for s in SPLITS)
+        return {"X_train": (train, width - 1), "X_test": (test, width - 1), "y_train": (train, 2),
+                "y_test": (test, 2), "processed": (train + test, width)}
 
-def require_version(spark: SparkSession, root: str, version: str) -> str:
-    path = version_path(root, version)
-    if not path_exists(spark, f"{path}/processed"):
-        raise FileNotFoundError(f"version {version!r} does not exist under {root}")
-    return path
 
+def new_write(root: str, name: str) -> str:
+    """A new folder for one write of ``name``; later writes sort behind earlier ones."""
+    now = datetime.now(timezone.utc)
+    return f"{root.rstrip('/')}/{name}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
 
+def publish(spark: SparkSession, path: str, sizes: dict[str, tuple[int, int]] | None = None) -> Published:
+    """Make a finished write the current one."""
+    rows = [(path.rsplit("/", 1)[1], s, *size) for s, size in (sizes or {"": (0, 0)}).items()]
+    # One file, which Spark moves into place when it is complete.
+    spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.parquet(f"{path}/published")
+    return Published(path, sizes or {})
 
-def write_split(processed: DataFrame, split_col: str, label: str, root: str, version: str,
-                key: str = "id") -> dict[str, tuple[int, int]]:
-    """Write the five datasets of a version (overwriting it); return rows and columns per dataset."""
-    base = version_path(root, version)
-    features = [c for c in processed.columns if c not in (key, label, split_col)]
-    write_table(processed.drop(split_col), f"{base}/processed")
-    out = {}
-    for split in ("train", "test"):
-        part = processed.where(F.col(split_col) == split)
-        write_table(part.select(qcol(key), *[qcol(f) for f in features]), f"{base}/X_{split}")
-        write_table(part.select(key, label), f"{base}/y_{split}")
-    spark = processed.sparkSession
-    for name in DATASETS:
-        df = spark.read.parquet(f"{base}/{name}")
-        out[name] = (df.count(), len(df.columns))
-    return out
 
+def current(spark: SparkSession, root: str, name: str) -> Published:
+    """The newest published write of ``name``; none is an error."""
+    base = f"{root.rstrip('/')}/{name}"
+    try:
+        rows = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{base}/*/published")
+        newest = rows.where(F.col("folder") == rows.agg(F.max("folder")).first()[0]).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = []
+    if not newest:
+        raise FileNotFoundError(f"version {name!r} does not exist under {root}")
+    return Published(f"{base}/{newest[0]['folder']}", {r["split"]: (r["rows"], r["columns"]) for r in newest if r["split"]})
 
-def read_split(spark: SparkSession, root: str, version: str, label: str, key: str = "id") -> DataFrame:
-    """One table of a version's train and test rows: id, features, label, split.
 
-    Features and labels are matched on ``id``; only the requested version is read.
+def write_data(processed: DataFrame, path: str) -> dict[str, tuple[int, int]]:
+    """Store rows in a folder per ``split``; return rows and columns (without ``split``) of each.
+
+    Rows are counted while they are written.
     """
-    base = require_version(spark, root, version)
-    parts = []
-    for split in ("train", "test"):
-        x = spark.read.parquet(f"{base}/X_{split}")
-        y = spark.read.parquet(f"{base}/y_{split}")
-        parts.append(x.join(y, key).withColumn("split", F.lit(split)))
-    return parts[0].unionByName(parts[1])
+    seen = Observation("written")
+    counted = processed.observe(seen, *(F.count_if(F.col("split") == s).alias(s) for s in SPLITS))
+    counted.write.partitionBy("split").parquet(f"{path}/data")
+    return {s: (seen.get[s] or 0, len(processed.columns) - 1) for s in SPLITS}
+
+
+def read_data(spark: SparkSession, write: Published) -> DataFrame:
+    """Every row of a write with its ``split``; a filter on ``split`` reads only that folder."""
+    return spark.read.parquet(f"{write.path}/data")
+
+
+def read_split(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """All rows of a version: id, features, label and split."""
+    return read_data(spark, current(spark, root, version))
+
+
+def read_dataset(spark: SparkSession, write: Published, name: str, label: str, key: str = "id") -> DataFrame:
+    """``X_train``, ``X_test`` (features and id), ``y_train``, ``y_test`` (id and label) or ``processed``."""
+    if name not in DATASETS:
+        raise ValueError(f"unknown dataset {name!r}; known are {', '.join(DATASETS)}")
+    data = read_data(spark, write)
+    if name == "processed":
+        return data.drop("split")
+    kind, split = name.split("_")
+    part = data.where(F.col("split") == split).drop("split")
+    return part.drop(qcol(label)) if kind == "X" else part.select(qcol(key), qcol(label))
 
 
-def split_alignment(spark: SparkSession, root: str, version: str, key: str = "id") -> DataFrame:
+def split_alignment(spark: SparkSession, write: Published, label: str, key: str = "id") -> DataFrame:
     """Per split: feature rows, label rows, and feature rows whose id has exactly one label."""
-    base = require_version(spark, root, version)
-    out = None
-    for split in ("train", "test"):
-        x = spark.read.parquet(f"{base}/X_{split}").select(key)
-        y = spark.read.parquet(f"{base}/y_{split}").select(key)
-        label_counts = y.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        matched = x.join(label_counts, key, "left").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).cast("long").alias("matched"))
-        labels = y.agg(F.count(F.lit(1)).alias("labels"))
-        row = matched.first()
-        lrow = labels.first()
-        df = spark.createDataFrame([(split, int(row["rows"]), int(lrow["labels"]), int(row["matched"] or 0))],
-                                   "split string, rows bigint, labels bigint, matched bigint")
-        out = df if out is None else out.unionByName(df)
-    return out
+    by_id = read_data(spark, write).groupBy("split", key).agg(F.count("*").alias("rows"), F.count(qcol(label)).alias("labels"))
+    return by_id.groupBy("split").agg(F.sum("rows").alias("rows"), F.sum("labels").alias("labels"),
+                                      F.sum(F.when(F.col("labels") == 1, F.col("rows")).otherwise(0)).alias("matched"))
 
 
 def append_run(spark: SparkSession, root: str, run_name: str, model: str, version: str,

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywise.plans import columns, modeling, streams
+from staywise.plans.listings import LABEL
+from staywise.sources.store import current, read_dataset
 
 
 def test_preprocess_stages(spark, sf_small):
@@ -20,7 +22,7 @@ def test_preprocess_stages(spark, sf_small):
 
 def test_written_version_lines_up(spark, sf_small):
     for r in modeling.read_versioned_split(spark, sf_small).collect():
-        assert r["rows"] == r["labels"] == r["matched"]
+        assert r["rows"] == r["labels"] == r["matched"] > 0
 
 
 def test_model_round_trip_is_exact(spark, sf_small):
@@ -78,9 +80,10 @@ def test_csv_and_parquet_give_the_same_features(spark, sf_small, tmp_path):
                 [("from_csv", _csv_snapshots(spark, sf_small, tmp_path)), ("from_parquet", city_tables(sf_small))]]
     a, b = ({r["column"]: (r["nonzero"], round(r["mean"], 9)) for r in rows} for rows in profiles)
     assert a == b and len(a) > 60
-    written = spark.read.parquet(str(tmp_path / "from_csv/v1/processed")).columns
-    schema = spark.read.parquet(str(tmp_path / "from_csv/v1/schema")).collect()
-    assert sorted(r["column_name"] for r in schema) == sorted(set(written) - {"id", "review_scores_rating"})
+    write = current(spark, str(tmp_path / "from_csv"), "v1")
+    written = read_dataset(spark, write, "X_train", LABEL).columns
+    schema = spark.read.parquet(f"{write.path}/schema").collect()
+    assert sorted(r["column_name"] for r in schema) == sorted(set(written) - {"id"})
     assert len({r["column_name"].lower() for r in schema}) == len(schema)
 
 
