@@ -19,6 +19,7 @@ from staywise.operators.diagnostics import (actual_vs_predicted, first_rows, joi
 from staywise.operators.encoders import qcol, to_long, to_long_features
 from staywise.operators.linear import fit_least_squares
 from staywise.operators.metrics import metrics_summary as summarise, regression_metrics
+from staywise.operators.ranks import rank_correlations
 from staywise.operators.scaling import fit_scaler
 from staywise.operators.splitting import assign_split, three_way_split
 from staywise.plans.columns import ALL_COLUMNS_SQL, LISTINGS_WITH_IDS_SQL, clean_token_sql
@@ -210,6 +211,14 @@ def processed_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         names.get(c, c): qcol(c).cast("double") for c in features}).select("id", "feature", "value", "label")
 
 
+def feature_rank_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What moves with the rating, and which features repeat each other: rank correlation of every pair."""
+    _, result = _preprocessed(spark, sf_dir, "feature_rank_correlations")
+    processed = read_dataset(spark, result.write, "processed", LABEL).drop(*IMPUTED_COLUMNS)
+    names = {column: feature for feature, column in result.fitted.encoders.column_names().items()}
+    return rank_correlations(processed, {names.get(c, c): qcol(c) for c in processed.columns if c != "id"})
+
+
 def processed_feature_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The schema kept with a version: source column, encoder and level of every feature."""
     _, result = _preprocessed(spark, sf_dir, "processed_feature_schema")
