@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -22,7 +22,7 @@ KINDS = ("email", "card", "phone", "ssn", "ip", "date")
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 FOUND = re.compile(r"""
-    (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)
   | (?<![\w-])(?P<date>(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}))(?:(?![\w-])|(?=T\d\d))
   | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
@@ -44,10 +44,10 @@ def permute(value: int, size: int, key: bytes, undo: bool = False) -> int:
     """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
-    width = (half + 7) // 8
+    width, size_width = (half + 7) // 8, max(20, (size.bit_length() + 7) // 8)
 
     def turn(number: int, part: int) -> int:
-        seed = hashlib.blake2b(bytes([number]) + size.to_bytes(20, "big") + part.to_bytes(width, "big"), key=key)
+        seed = hashlib.blake2b(bytes([number]) + size.to_bytes(size_width, "big") + part.to_bytes(width, "big"), key=key)
         return int.from_bytes(seed.digest()[:width], "big") & mask
 
     while True:
@@ -87,21 +87,14 @@ def _card_end(text: str) -> int:
     return 0
 
 
-def _card(text: str, move: Callable[[int, int], int], before: str = "") -> str | None:
-    """The card number at the start of the text; other digits may follow it.
-
-    ``before`` holds digits in front that belong to no card. Numbers that would be read in another
-    way there are passed over, so that the pseudonym is found again where the card was.
-    """
-    made = text[:_card_end(text)]
-    while made:
-        digits = re.sub(r"\D", "", made)
-        body = str(move(int(digits[:-1]), 10**(len(digits) - 1))).zfill(len(digits) - 1)
-        made = _refill(made, body + check_digit(body))
-        if _card_end(made) == len(made) and not any(
-                _card_end(before[g.start():] + made) for g in GROUP.finditer(before)):
-            return made
-    return None
+def _card(text: str, move: Callable[[int, int], int]) -> str | None:
+    """The card number at the start of the text; other digits may follow it."""
+    found = text[:_card_end(text)]
+    if not found:
+        return None
+    digits = re.sub(r"\D", "", found)
+    body = str(move(int(digits[:-1]), 10**(len(digits) - 1))).zfill(len(digits) - 1)
+    return _refill(found, body + check_digit(body))
 
 
 def _ip(text: str, move: Callable[[int, int], int]) -> str | None:
@@ -111,12 +104,15 @@ def _ip(text: str, move: Callable[[int, int], int]) -> str | None:
     return ".".join(str(b) for b in move(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big"))
 
 
-def _date(text: str, move: Callable[[int, int], int]) -> str | None:
-    """Day before month in dates that end with the year, unless only the other order is valid."""
+def _month_first(text: str) -> bool:
+    """Whether a date that ends with the year can only be read as month before day."""
+    return "-" not in text and int(text[3:5]) > 12
+
+
+def _date(text: str, move: Callable[[int, int], int], month_first: bool = False) -> str | None:
     numbers = [int(n) for n in re.split(r"\D", text)]
     year, month, day = numbers if "-" in text else reversed(numbers)
-    swapped = "-" not in text and month > 12
-    if swapped:
+    if month_first:
         month, day = day, month
     try:
         place = date(year, month, day).toordinal() - FIRST_DAY
@@ -125,11 +121,9 @@ def _date(text: str, move: Callable[[int, int], int]) -> str | None:
     if not 0 <= place < DAYS:
         return None
     moved = date.fromordinal(FIRST_DAY + move(place, DAYS))
-    while swapped and moved.day <= 12:  # would be read as day before month
-        moved = date.fromordinal(FIRST_DAY + move(moved.toordinal() - FIRST_DAY, DAYS))
     if "-" in text:
         return moved.isoformat()
-    first, second = ("%m", "%d") if swapped else ("%d", "%m")
+    first, second = ("%m", "%d") if month_first else ("%d", "%m")
     return moved.strftime(f"{first}{text[2]}{second}{text[5]}%Y")
 
 
@@ -160,62 +154,67 @@ def _ssn(text: str, move: Callable[[int, int], int]) -> str:
     return _digits(text, move)
 
 
-MAKERS = {"email": _email, "card": _card, "phone": _phone, "ssn": _ssn, "ip": _ip, "date": _date}
+MAKERS = {"email": _email, "card": _card, "phone": _phone, "ssn": _ssn, "ip": _ip, "date": _date,
+          "date_month_first": partial(_date, month_first=True)}
 
 
-def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, Counter]:
-    """The text with every valid value replaced, and how many of each kind there were."""
-    counts: Counter = Counter()
+def _replacement(kind: str, value: str, key: bytes, undo: bool = False) -> str | None:
+    """The pseudonym of a value, which depends on its kind, itself and the key only."""
+    own = hashlib.blake2b(kind.partition("_")[0].encode(), key=key, digest_size=32).digest()
+    return MAKERS[kind](value, lambda number, size: permute(number, size, own, undo))
 
-    def make(kind: str, value: str, **more: str) -> str | None:
-        own = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
-        return MAKERS[kind](value, lambda number, size: permute(number, size, own, undo), **more)
 
-    parts, done, at = [], 0, 0
-    # Digits that looked like a card and are none: the card may begin at a later group of them.
-    failed, failed_end = 0, 0
+def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
+    """The text with every valid value replaced, and (kind, start, end) of each pseudonym in it."""
+    parts, found, done, at = [], [], 0, 0
+    longer = 0  # an address of four numbers may change its length
     while match := FOUND.search(text, at):
         start, end = match.span()
         kind = match.lastgroup.partition("_")[0]
+        if kind == "date" and _month_first(match[0]):
+            kind = "date_month_first"
+        made = _replacement(kind, match[0], key)
         if kind == "card":
-            failed = failed if start < failed_end else start
-            made = make(kind, match[0], before=text[failed:start])
             if made is None and (phone := PHONE.match(text, start)):
-                kind, made = "phone", make("phone", phone[0])
-                while _card_end(made + text[phone.end():end]):  # would be read as a card
-                    made = make(kind, made)
-            if made is None:
-                failed_end, at = end, GROUP.match(text, start).end()
-                continue
-            end = start + len(made)
-        else:
-            made = make(kind, match[0])
-        at, failed_end = end, 0
+                kind, made = "phone", _replacement("phone", phone[0], key)
+            # Digits that start no card: one may begin at a later group of them.
+            end = start + len(made) if made else GROUP.match(text, start).end()
+        at = end
         if made is not None:
-            counts[kind] += 1
+            found.append((kind, start + longer, start + longer + len(made)))
+            longer += len(made) - (end - start)
             parts += [text[done:start], made]
             done = end
-    return "".join(parts) + text[done:], counts
+    return "".join(parts) + text[done:], found
+
+
+def restore(text: str, found: list[tuple[str, int, int]], key: bytes) -> str:
+    """The text before ``pseudonymise``, from the places it gave."""
+    parts, done = [], 0
+    for kind, start, end in found:
+        parts += [text[done:start], _replacement(kind, text[start:end], key, undo=True)]
+        done = end
+    return "".join(parts) + text[done:]
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace personal values in ``text`` and add ``found``: a struct of counts by kind.
+    """Replace personal values in ``text``; add ``found``, counts by kind, and ``places``, where they stand.
 
-    Null texts stay null with zero counts. Numbers that fail their format's check stay as they
-    are. ``key`` holds 1 to 64 bytes and should be kept secret.
+    Null texts stay null with zero counts. Numbers that fail their format's check stay as they are.
+    ``key`` holds 1 to 64 bytes and should be kept secret: with it, ``restore`` undoes the replacement.
+    Columns named ``found`` and ``places`` are replaced.
     """
     digit = re.compile(r"[0-9]")
 
-    @F.pandas_udf("text string, " + ", ".join(f"{k} int" for k in KINDS))
+    @F.pandas_udf("text string, places array<struct<kind:string,start:int,end:int>>")
     def replaced(text: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own in text:
-            if isinstance(own, str) and ("@" in own or digit.search(own)):
-                own, counts = pseudonymise(own, key)
-                rows.append((own, *(counts[k] for k in KINDS)))
-            else:
-                rows.append((own if isinstance(own, str) else None, *[0] * len(KINDS)))
-        return pd.DataFrame(rows, columns=["text", *KINDS])
-
-    return (docs.withColumn("_new", replaced("text")).withColumn("text", F.col("_new.text"))
-            .withColumn("found", F.struct(*(F.col(f"_new.{k}").alias(k) for k in KINDS))).drop("_new"))
+        rows = [pseudonymise(own, key) if isinstance(own, str) and ("@" in own or digit.search(own))
+                else (own if isinstance(own, str) else None, []) for own in text]
+        return pd.DataFrame({"text": [r[0] for r in rows], "places": [
+            [dict(zip(("kind", "start", "end"), place, strict=True)) for place in r[1]] for r in rows]})
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(new["places"], lambda p: F.startswith(p["kind"], F.lit(kind)))).alias(kind)
+
+    new = replaced("text")
+    return docs.withColumns({"text": new["text"], "found": F.struct(*map(count, KINDS)), "places": new["places"]})

@@ -99,6 +99,15 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def _larger_tasks(docs: DataFrame, together: int = 8) -> DataFrame:
+    """The texts in fewer tasks, but one per core at least.
+
+    Each task sends a row for every word it has seen, so their number decides what is shuffled.
+    """
+    texts = docs.select("text")
+    return texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // together))
+
+
 def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
     """Sorted hashes of the ``most`` words that occur most often in all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +116,7 @@ def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
             key, times = np.unique(np.concatenate(keys or [np.empty(0, np.uint64)]), return_counts=True)
             yield pd.DataFrame({"key": key.view(np.int64), "times": times})
 
-    counts = docs.select("text").mapInPandas(count, "key long, times long").groupBy("key").agg(
+    counts = _larger_tasks(docs).mapInPandas(count, "key long, times long").groupBy("key").agg(
         F.sum("times").alias("times"))
     top = counts.orderBy(F.desc("times"), "key").limit(most).select("key").toArrow()
     return np.sort(top["key"].to_numpy().astype(np.int64).view(np.uint64))
@@ -147,7 +156,7 @@ def word_vectors(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             out.insert(0, "form", part)
             yield out
 
-    sums = docs.select("text").mapInPandas(add, "form long, " + ", ".join(f"{n} int" for n in names))
+    sums = _larger_tasks(docs).mapInPandas(add, "form long, " + ", ".join(f"{n} int" for n in names))
     # One row per form, however many documents there are.
     rows = sums.groupBy("form").agg(*(F.sum(n).cast("float").alias(n) for n in names)).toArrow()
     vectors = np.zeros((forms, SIZE), np.float32)

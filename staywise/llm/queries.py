@@ -6,6 +6,8 @@ small enough to compare and store: hashes of spans and texts instead of the text
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All texts with personal numbers, dates and addresses replaced, and counts by kind."""
-    docs = pseudonyms.pseudonymise_documents(read_table(spark, folder, "documents"), b"documents-v1")
+    """All texts with personal numbers, dates and addresses replaced, and counts by kind.
+
+    The key comes from ``spark.staywise.pseudonyms.key``. Without one, every run draws its own: values
+    stay linked within the run, and nobody can undo it.
+    """
+    key = spark.conf.get("spark.staywise.pseudonyms.key", None)
+    docs = pseudonyms.pseudonymise_documents(read_table(spark, folder, "documents"),
+                                             key.encode() if key else token_bytes(32))
     return docs.select("doc_id", "text", *(F.col(f"found.{k}").alias(f"n_{k}") for k in pseudonyms.KINDS))
 
 

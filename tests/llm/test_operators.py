@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -133,13 +134,13 @@ PERSONAL = ("Mail anna.b7@host.example or +1 (415) 555-0100, card 4111 1111 1111
 
 
 def test_pseudonyms_keep_the_format_and_can_be_undone():
-    made, counts = pseudonyms.pseudonymise(PERSONAL, b"key")
-    assert counts == {"email": 1, "phone": 1, "card": 1, "ssn": 1, "ip": 1, "date": 2}
+    made, found = pseudonyms.pseudonymise(PERSONAL, b"key")
+    assert Counter(kind for kind, _, _ in found) == {"email": 1, "phone": 1, "card": 1, "ssn": 1, "ip": 1, "date": 2}
     assert re.sub(r"\d+", "9", made)[20:] == re.sub(r"\d+", "9", PERSONAL)[20:]
     assert made.endswith("not 4111111111111112, 300.1.1.1 or 1980-02-31.") and "anna" not in made
     card = re.search(r"card ([\d ]+)", made)[1].replace(" ", "")
     assert pseudonyms.check_digit(card[:-1]) == card[-1]
-    assert pseudonyms.pseudonymise(made, b"key", undo=True)[0] == PERSONAL
+    assert pseudonyms.restore(made, found, b"key") == PERSONAL
 
 
 @pytest.mark.parametrize("text, kinds", [
@@ -153,10 +154,39 @@ def test_pseudonyms_keep_the_format_and_can_be_undone():
 ])
 def test_values_beside_other_digits_are_replaced(text, kinds):
     for key in (b"%d" % i for i in range(40)):
-        made, counts = pseudonyms.pseudonymise(text, key)
-        assert +counts == kinds and len(made) == len(text)
+        made, found = pseudonyms.pseudonymise(text, key)
+        assert Counter(k.partition("_")[0] for k, _, _ in found) == kinds and len(made) == len(text)
         assert not any(v in made for v in ("4111 1111 1111 1111", "555-123-4567", "2021-03-04", "03/25/2021", "25/03/2021"))
-        assert pseudonyms.pseudonymise(made, key, undo=True) == (text, counts)
+        assert pseudonyms.restore(made, found, key) == text
+
+
+@pytest.mark.parametrize("value, contexts", [
+    ("4111 1111 1111 1111", ["{}", "no 12 {}", "{} 12/25", "{} 123", "7 {} 9"]),
+    ("555-123-4567", ["{}", "{} 2021-03-04", "{}-8901-22", "call {}."]),
+    ("2021-03-25", ["{}", "{}T10:00", "555-123-4567 {}"]),
+])
+def test_a_value_has_one_pseudonym_in_every_context(value, contexts):
+    for key in (b"%d" % i for i in range(300)):
+        own = {pseudonyms.pseudonymise(c.format(value), key)[0][c.index("{}"):][:len(value)] for c in contexts}
+        assert len(own) == 1 and value not in own
+
+
+def test_a_day_has_one_pseudonym_in_every_form():
+    for key in (b"%d" % i for i in range(300)):
+        iso, day_first, month_first = (pseudonyms.pseudonymise(t, key)[0] for t in ("2021-03-25", "25.03.2021", "03/25/2021"))
+        year, month, day = iso.split("-")
+        assert (day_first, month_first) == (f"{day}.{month}.{year}", f"{month}/{day}/{year}")
+
+
+def test_long_email_names_and_long_runs_of_letters():
+    address = "a" * 63 + "7@mail.example.org"
+    made, found = pseudonyms.pseudonymise(f"to {address}!", b"key")
+    assert len(made) == len(address) + 4 and "a" * 20 not in made and made.endswith("@mail.example.org!")
+    assert pseudonyms.restore(made, found, b"key") == f"to {address}!"
+    started = time.monotonic()
+    text = "x" * 1_000_000
+    assert pseudonyms.pseudonymise(text + " 1", b"key") == (text + " 1", [])
+    assert time.monotonic() - started < 10
 
 
 def test_permutation_is_one_to_one():
