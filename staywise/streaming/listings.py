@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions import is_valid_date_text, is_valid_number_text, strip_money_marks
+from staywise.functions import NUMBER_PATTERN, is_valid_date_text
 from staywise.operators.cleaning import row_digest
 from staywise.session import path_exists
 from staywise.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA, clean_columns
@@ -75,17 +75,21 @@ QUARANTINE_SCHEMA = ("city string, listing_id bigint, column string, raw_value s
 
 
 def ingest_batch(batch: DataFrame, bronze: str, quarantine: str, batch_id: int) -> None:
-    """Split a micro-batch into typed bronze rows and quarantined cells."""
+    """Split a micro-batch into typed bronze rows and quarantined cells.
+
+    A price is a number with ``$`` and ``,`` only; other marks, or nothing beside them, do not read.
+    """
+    price = F.translate("price", "$,", "")
     checks = [F.when(F.col(c).isNotNull() & ~is_valid_date_text(c),
                      F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value")))
               for c in INGEST_DATES]
-    checks.append(F.when(F.col("price").isNotNull() & ~is_valid_number_text("price"),
+    checks.append(F.when(~price.rlike(NUMBER_PATTERN),
                          F.struct(F.lit("price").alias("column"), F.col("price").alias("raw_value"))))
     tagged = batch.withColumn("_bad", F.filter(F.array(*checks), lambda x: x.isNotNull())).persist()
     good = tagged.where(F.size("_bad") == 0).select(
         "city", "listing_id", "host_id",
         *[F.try_to_date(c, "yyyy-MM-dd").alias(c) for c in INGEST_DATES],
-        strip_money_marks("price").cast("double").alias("price"), "review_scores_rating")
+        price.cast("double").alias("price"), "review_scores_rating")
     good.write.mode("overwrite").partitionBy("city").parquet(_batch_path(bronze, batch_id))
     bad = tagged.where(F.size("_bad") > 0).select(
         "city", "listing_id", F.explode("_bad").alias("b")).select(
@@ -94,10 +98,13 @@ def ingest_batch(batch: DataFrame, bronze: str, quarantine: str, batch_id: int)
     tagged.unpersist()
 
 
-def ingest(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str) -> DataFrame:
-    """Append arriving rows to ``<root>/bronze`` (by city); failures to ``<root>/quarantine``."""
+def ingest(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Append arriving rows to ``<root>/bronze`` (by city); failures to ``<root>/quarantine``.
+
+    Called again with the same ``root``, it goes on with the files that have arrived since.
+    """
     bronze, quarantine = f"{root}/bronze", f"{root}/quarantine"
-    stream = read_listing_stream(spark, tables)
+    stream = read_listing_stream(spark, tables, files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: ingest_batch(df, bronze, quarantine, batch_id))
     _run(writer, f"{root}/_checkpoints/ingest")
