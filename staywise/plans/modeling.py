@@ -25,8 +25,8 @@ from staywise.operators.splitting import assign_split, three_way_split
 from staywise.plans.columns import ALL_COLUMNS_SQL, LISTINGS_WITH_IDS_SQL, clean_token_sql
 from staywise.plans.listings import IMPUTED_COLUMNS, LABEL, model_features, rated
 from staywise.plans.preprocess import PreprocessConfig, preprocess, preprocess_folder
-from staywise.plans.training import (BASELINE, ScoringState, feature_columns, fit_linear_on,
-                                     load_scoring_state, save_linear, score_raw, train_linear_baseline)
+from staywise.plans.pipeline import score_raw, scoring_pipeline
+from staywise.plans.training import BASELINE, feature_columns, fit_linear_on, load_pipeline, train_linear_baseline
 from staywise.session import fresh_workspace
 from staywise.sources.listings import LA, NY, read_listings
 from staywise.sources.store import (current, new_write, publish, read_data, read_dataset, read_runs,
@@ -301,28 +301,27 @@ def _trained_version(spark: SparkSession, sf_dir: str, name: str):
 
 
 def score_new_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every raw row with the saved v1 state and write the predictions."""
+    """Score every raw row with the saved v1 pipeline and write the predictions."""
     root = _trained_version(spark, sf_dir, "score_new_listings")
-    state = load_scoring_state(spark, root, "v1")
-    scored = score_raw(read_listings(spark, sf_dir), state)
+    scored = score_raw(read_listings(spark, sf_dir), load_pipeline(spark, root, "v1"))
     out = f"{new_write(root, 'scored')}/rows"
     scored.write.parquet(out)
     return spark.read.parquet(out)
 
 
 def model_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score with the in-memory state and with the state reloaded in a fresh session."""
+    """Score with the fitted pipeline and with the same reloaded in a fresh session."""
     root = fresh_workspace(spark, "model_round_trip")
     result = preprocess_folder(spark, sf_dir, root, PreprocessConfig(version="v1"))
     data = read_data(spark, result.write)
     features = feature_columns(data)
     scaler, model, _ = fit_linear_on(data, features)
     base = new_write(result.write.path, BASELINE)
-    save_linear(spark, scaler, model, f"{base}/model")
+    before = scoring_pipeline(result.fitted, scaler, model)
+    before.save(f"{base}/pipeline")
     publish(spark, base)
-    before = ScoringState(result.fitted, scaler, model)
     fresh = spark.newSession()
-    after = load_scoring_state(fresh, root, "v1")
+    after = load_pipeline(fresh, root, "v1")
     reloaded_out = f"{base}/scored_after_reload"
     score_raw(read_listings(fresh, sf_dir), after).write.parquet(reloaded_out)
     saved = score_raw(read_listings(spark, sf_dir), before).select(

@@ -136,8 +136,7 @@ def preprocess_folder(spark: SparkSession, sf_dir: str, root: str,
 
 # --- fitted state persistence -------------------------------------------------------
 
-def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) -> None:
-    """Write the fitted state as a small table under the new folder ``path``."""
+def fitted_to_json(fitted: FittedPreprocessing) -> str:
     meta = {"config": fitted.config.__dict__, "features": fitted.features}
     if fitted.imputer is not None:
         meta["imputer"] = {"seed": fitted.imputer.seed}
@@ -146,12 +145,11 @@ def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) ->
         st = fitted.encoders.state
         meta["encoders"] = {"multi_hot": st.multi_hot, "one_hot": st.one_hot,
                             "frequent": st.frequent, "top_amenities": fitted.encoders.top_amenities}
-    spark.createDataFrame([(json.dumps(meta),)], "state string").coalesce(1).write.parquet(f"{path}/meta")
+    return json.dumps(meta)
 
 
-def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
-    """Read a fitted state written by ``save_fitted``."""
-    meta = json.loads(spark.read.parquet(f"{path}/meta").first()["state"])
+def fitted_from_json(text: str) -> FittedPreprocessing:
+    meta = json.loads(text)
     cfg = PreprocessConfig(**meta["config"])
     imputer = None
     if "imputer" in meta:
@@ -164,6 +162,16 @@ def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
     return FittedPreprocessing(cfg, imputer, encoders, meta["features"])
 
 
+def save_fitted(spark: SparkSession, fitted: FittedPreprocessing, path: str) -> None:
+    """Write the fitted state as a small table under the new folder ``path``."""
+    spark.createDataFrame([(fitted_to_json(fitted),)], "state string").coalesce(1).write.parquet(f"{path}/meta")
+
+
+def load_fitted(spark: SparkSession, path: str) -> FittedPreprocessing:
+    """Read a fitted state written by ``save_fitted``."""
+    return fitted_from_json(spark.read.parquet(f"{path}/meta").first()["state"])
+
+
 def row_fingerprint(columns: Sequence[str] = ("city", "listing_id", "host_id", "last_scraped")):
     """A hash of what names a raw row: equal rows draw equal imputed values."""
     return F.xxhash64(*[F.col(c) for c in columns])
@@ -177,12 +185,10 @@ def transform_raw(raw: DataFrame, fitted: FittedPreprocessing, keep=()) -> DataF
     ``Other`` and nulls end as 0.
     """
     cfg = fitted.config
-    df = raw
+    df = raw.withColumns({"_city": F.col("city"), **{f"_keep_{k}": F.col(k) for k in keep}})
     if cfg.handle_missing_values and fitted.imputer is not None:
         df = transform_hot_deck(df, fitted.imputer, draw_key=row_fingerprint())
         df = backfill_from_text(df)
-    carried = {"_city": F.col("city"), **{f"_keep_{k}": F.col(k) for k in keep}}
-    df = df.withColumns(carried)
     df, _ = convert_and_encode(parse_lists(df) if cfg.handle_column_types else df, cfg, fitted.encoders)
     present = set(df.columns)
     cols = [F.col("id"), F.col("_city").alias("city"), *[F.col(f"_keep_{k}") for k in keep]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.plans.modeling import _trained_version
-from staywise.plans.training import load_scoring_state
+from staywise.plans.training import load_pipeline
 from staywise.session import fresh_workspace
 from staywise.sources.listings import city_tables
 from staywise.streaming.listings import dedupe_stream, ingest, score_stream
@@ -21,6 +21,5 @@ def stream_dedupe_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = _trained_version(spark, sf_dir, "stream_score_listings")
-    state = load_scoring_state(spark, root, "v1")
-    return score_stream(spark, city_tables(sf_dir), f"{root}/stream", state).select(
+    return score_stream(spark, city_tables(sf_dir), f"{root}/stream", load_pipeline(spark, root, "v1")).select(
         "city", "listing_id", "prediction")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,14 +141,13 @@ def dedupe_stream(spark: SparkSession, tables: Sequence[tuple[str, str]], root:
 
 # --- streaming scoring -------------------------------------------------------------
 
-def score_stream(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str, state) -> DataFrame:
-    """Score arriving rows with a loaded fitted state; one prediction per row."""
-    from staywise.plans.training import score_raw
+def score_stream(spark: SparkSession, tables: Sequence[tuple[str, str]], root: str, pipeline: PipelineModel) -> DataFrame:
+    """Score arriving rows with a loaded pipeline; one prediction per row."""
     out = f"{root}/predictions"
     stream = read_listing_stream(spark, tables).withColumn("id", F.lit(None).cast("long"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        scored = score_raw(df, state, keep=["listing_id"]).drop("id")
+        scored = pipeline.transform(df).select("city", "listing_id", "prediction")
         scored.write.mode("overwrite").partitionBy("city").parquet(_batch_path(out, batch_id))
 
     _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoints/score")
