@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.tables import running_total, slices_for, stored
+from staywise.llm.tables import free_name, running_total, slices_for, stored
 
 
 def cut_positions(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -38,12 +38,13 @@ def cut_positions(sizes: np.ndarray, shards: int) -> np.ndarray:
 def shard_documents(docs: DataFrame, shards: int = 8, block_bits: int = 16) -> DataFrame:
     """Add size, shard and slot to documents.
 
-    size is the text's UTF-8 bytes plus 1 (null: 1). Equal texts share a shard, null ones as well.
+    size is the text's UTF-8 bytes plus 1. Equal texts share a shard; a null text counts as empty.
+    Columns of these names are replaced, all others stay.
     slot counts from 0 without gaps in each shard, ordered by a hash of doc_id. A shard may stay
     empty if one group outweighs an even share.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    block = F.shiftrightunsigned(F.xxhash64("text"), 64 - block_bits)
+    block = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 64 - block_bits)
     sizes = docs.groupBy(block.alias("block")).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
     found = sorted((r["block"], r["size"], r["rows"]) for r in sizes.collect())
     shard = cut_positions(np.array([s for _, s, _ in found], np.int64), shards)
@@ -52,8 +53,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, block_bits: int = 16) -> D
     for k in range(shards - 1, -1, -1):
         own = [b for (b, _, _), s in zip(found, shard, strict=True) if s == k]
         number = F.when(block <= max(own), k).otherwise(number) if own else number
-    placed = docs.withColumn("size", size).withColumn("shard", number.cast("int"))
     slices = slices_for(sum(r for _, _, r in found))
-    placed = placed.withColumn("_hash", F.xxhash64("doc_id")).withColumn(
-        "_slice", F.pmod(F.col("_hash"), F.lit(slices)).cast("int"))
-    return running_total(placed, "shard", "_slice", ["_hash", "doc_id", "size"], F.lit(1), "slot").drop("_hash", "_slice")
+    hashed, piece = F.xxhash64("doc_id"), free_name(docs, "slice")
+    placed = docs.withColumns({"size": size, "shard": number.cast("int"), piece: F.pmod(hashed, F.lit(slices)).cast("int")})
+    return running_total(placed, "shard", piece, [hashed, "doc_id", "size"], F.lit(1), "slot").drop(piece)

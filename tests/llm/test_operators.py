@@ -381,11 +381,13 @@ def test_cuts_are_minimax():
 
 
 def test_shards_keep_equal_texts_together(odd, empty):
-    out = shard_documents(odd, 4).collect()
+    clashing = odd.withColumns({"_hash": F.lit("kept"), "slice": F.lit("too")})
+    out = shard_documents(clashing, 4).collect()
+    assert all((r["_hash"], r["slice"]) == ("kept", "too") for r in out)
     by_text, slots = defaultdict(set), defaultdict(list)
     for r in out:
-        text = ODD[r["doc_id"]]
-        assert r["size"] == len((text or "").encode()) + 1
+        text = ODD[r["doc_id"]] or ""
+        assert r["size"] == len(text.encode()) + 1
         by_text[text].add(r["shard"])
         slots[r["shard"]].append(r["slot"])
     assert len(out) == len(ODD) and all(len(s) == 1 for s in by_text.values())
