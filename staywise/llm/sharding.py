@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.tables import free_name, running_total, slices_for, stored
+from staywise.llm.tables import free_name, running_total, slices_for
 
 
 def cut_positions(sizes: np.ndarray, shards: int) -> np.ndarray:
