@@ -1,6 +1,6 @@
 """Reference SQL per job name, gathered from the modules that hold the jobs."""
 
-from staywise.plans import boosting, columns, encoding, modeling
+from staywise.plans import boosting, columns, encoding, market, modeling
 
 ORACLE_SQL = {
     "number_listing_rows": columns.ROW_NUMBERS_SQL,
@@ -17,5 +17,7 @@ ORACLE_SQL = {
     "property_type_counts": encoding.PROPERTY_TYPE_COUNTS_SQL,
     "fold_rare_property_types": encoding.FOLDED_PROPERTY_TYPES_SQL,
     "rating_by_segment": modeling.RATING_BY_SEGMENT_SQL,
+    "listing_history": market.LISTING_HISTORY_SQL,
+    "amenity_effects": market.AMENITY_EFFECTS_SQL,
     "trial_run_names": boosting.TRIAL_RUN_NAMES_SQL,
 }
