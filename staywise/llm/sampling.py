@@ -22,7 +22,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int,
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most 2 * per_class short rows, so every executor can hold them.
     picked = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"))
+              .join(F.broadcast(chosen), "doc_id")
+              # A repeated id gives one row, so the sample stays as large as stated.
+              .groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row")).select("doc_id", "row.*"))
     rows = pd.DataFrame([tuple(r) for r in picked.collect()], columns=["doc_id", "text", "label"])
-    rows = rows.sort_values(["doc_id", "text", "label"]).drop_duplicates("doc_id")
-    return rows[["text", "label"]].reset_index(drop=True)
+    return rows.sort_values("doc_id")[["text", "label"]].reset_index(drop=True)

@@ -2,14 +2,16 @@
 
 The field labels each white-space token as outside, beginning or inside of a secret. It knows the
 token's shape, its beginning, its neighbours and how the whole text looks. Its training labels are
-the spans that the patterns find in a bounded sample; from their shapes and surroundings it learns
-to tag secrets that no pattern names.
+the spans that the patterns find in a bounded sample of documents with and without them. Since those
+all stand beside the names that the patterns know, the sample also holds copies of documents with made
+secrets, of many alphabets and lengths, beside any word. So the field finds secrets that no pattern names.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.chain import ChainField, chains, fit
+from staywise.llm.sampling import labelled_sample
 from staywise.llm.words import SPACED, Words, chunks, mix
 
 #: Kinds in the order in which spans with one start are listed.
@@ -29,6 +32,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_RUN = b"h" * 24
 _AS_HEX = bytes(ord("h") if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
+#: Texts in which a pattern may find something, for Spark's own regular expressions.
+SUSPECT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
+           r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
+
+#: Characters of made secrets, and how they stand beside another word of the text.
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase,
+             string.digits + string.ascii_uppercase, string.digits + string.ascii_letters,
+             string.digits + string.ascii_letters + "+/", string.digits + string.ascii_letters + "-_")
+FORMS = ("{secret}", "{word} {secret}", "{word}={secret}", "{word}: {secret}", '{word} = "{secret}"', "{word}: '{secret}'")
+
 BUCKETS = 1 << 16
 OUTSIDE, BEGIN, INSIDE = range(3)
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -51,10 +64,15 @@ def _sorted(spans: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, int]]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-#: Four 16-bit counters in one number: digits, upper case, lower case, other visible ASCII.
-_CLASSES = np.zeros(256, np.uint64)
+#: Kinds of bytes: digits, upper case, lower case (with all of other alphabets), other visible ASCII, the rest.
+_KIND = np.where(np.arange(256) < 128, 4, 2)
 for _i, _has in enumerate((str.isdigit, str.isupper, str.islower, lambda c: c > " " and not c.isalnum())):
-    _CLASSES[[b for b in range(128) if _has(chr(b))]] = np.uint64(1 << (16 * _i))
+    _KIND[[b for b in range(128) if _has(chr(b))]] = _i
+_DIGIT = (_KIND == 0).astype(np.int64)
+#: Marks that tell addresses, links, dates and assignments from secrets, one bit each.
+_MARKS = np.zeros(256, np.uint8)
+for _i, _marks in enumerate(("@", ".", "/", ":", "=", "-", "\"'", "#$%&*|")):
+    _MARKS[[ord(c) for c in _marks]] = 1 << _i
 
 
 def _level(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -65,21 +83,28 @@ def _level(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 def _features(words: Words) -> np.ndarray:
     """Buckets of each token's shape, beginning, neighbours' names and shapes, and text."""
     n = len(words)
-    packed = words.counts(_CLASSES)
+    if not n:
+        return np.empty((0, 9), np.int32)
     size = words.end - words.start
-    counts = [((packed >> np.uint64(16 * i)) & np.uint64(0xFFFF)).astype(np.int64) for i in range(4)]
+    counts = [words.counts((_KIND == i).astype(np.int64)) for i in range(4)]
     length = np.minimum(np.log2(size + 1) * 2, 15).astype(np.int64)
     shape = length
     for part in counts:
         shape = shape * 5 + _level(part, size)
+    # Random characters change their kind far more often than words, numbers and dates.
+    kind = _KIND[words.data]
+    changes = np.concatenate([[0], np.cumsum(kind[1:] != kind[:-1])])
+    mixed = length * 8 + np.minimum(8 * (changes[words.end - 1] - changes[words.start]) // size, 7)
+    marks = np.bitwise_or.reduceat(_MARKS[words.data], words.start).astype(np.int64)
     digits = np.bincount(words.text, counts[0], words.texts) / np.maximum(
         np.bincount(words.text, size, words.texts), 1)
     texture = np.minimum(np.log2(digits * 256 + 1), 8).astype(np.int64)[words.text]
     around = np.concatenate([[-1], shape, [-1]])
     name = np.concatenate([[np.uint64(0)], words.key, [np.uint64(0)]])
-    columns = [shape, words.prefix_key(4, SPACED), around[:n], around[2:], name[:n], name[2:], length * 16 + texture]
+    columns = [shape, words.prefix_key(4, SPACED), around[:n], around[2:], name[:n], name[2:], length * 16 + texture,
+               mixed, marks * 128 + mixed]
     return np.stack([(mix(np.asarray(c).astype(np.uint64) ^ np.uint64(k << 56)) & np.uint64(BUCKETS - 1)).astype(np.int32)
-                     for k, c in enumerate(columns)], axis=1) if n else np.empty((0, len(columns)), np.int32)
+                     for k, c in enumerate(columns)], axis=1)
 
 
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -89,54 +114,82 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return chains(np.concatenate([[True], ends[:-1] > 0]))
 
 
-def _token_labels(words: Words, raws: list[bytes]) -> np.ndarray:
-    """Outside, beginning or inside, from the patterns' spans."""
+def _token_labels(words: Words, texts: Sequence[str], spans: Sequence[list[tuple[int, int]]]) -> np.ndarray:
+    """Outside, beginning or inside, from each text's spans in code points."""
     label = np.zeros(len(words), np.int64)
-    for i, raw in enumerate(raws):
-        text = raw.decode("utf-8", "replace")
-        for _, start, end in pattern_spans(text):
-            first = words.text_start[i] + len(text[:start].encode("utf-8", "replace"))
-            last = first + len(text[start:end].encode("utf-8", "replace"))
+    for i, (text, own) in enumerate(zip(texts, spans, strict=True)):
+        for start, end in own:
+            first = words.text_start[i] + len(text[:start].encode("utf-8", "surrogatepass"))
+            last = first + len(text[start:end].encode("utf-8", "surrogatepass"))
             a, b = np.searchsorted(words.end, first, "right"), np.searchsorted(words.start, last, "left")
-            label[a:b] = np.maximum(label[a:b], INSIDE)
-            label[a] = BEGIN if a == 0 or not label[a - 1] else label[a]
+            label[a] = label[a] or BEGIN
+            label[a + 1:b] = INSIDE
     return label
 
 
-def fit_secrets(docs: DataFrame, sample_rows: int = 8000, max_tokens: int = 250_000, seed: int = 11) -> ChainField:
-    """Fit on lines of at most ``sample_rows`` documents, chosen by a hash of doc_id.
-
-    All lines with a secret count, and others up to ``max_tokens`` tokens. A sample without
-    secrets gives a field that tags nothing.
+def with_made_secrets(text: str, random: np.random.Generator) -> tuple[str, list[tuple[int, int]]]:
+    """The text with a random secret about every 100 words, and where they are."""
+    borders = [m.start() for m in re.finditer(r"(?<=[^\s])(?=\s|\Z)", text)]
+    if not borders:
+        return text, []
+    parts, spans, size, done = [], [], 0, 0
+    for at in np.unique(random.choice(borders, 1 + len(borders) // 100)).tolist():
+        secret = "".join(random.choice(list(ALPHABETS[random.integers(len(ALPHABETS))]), random.integers(12, 65)))
+        other = borders[random.integers(len(borders))]
+        word = text[max(0, other - 40):other].split()[-1]
+        before, after = FORMS[random.integers(len(FORMS))].format(word=word, secret="\0").split("\0")
+        lead = text[done:at] + " " + before
+        parts += [lead, secret, after]
+        spans.append((size + len(lead), size + len(lead) + len(secret)))
+        size += len(lead) + len(secret) + len(after)
+        done = at
+    return "".join([*parts, text[done:]]), spans
+
+
+def fit_secrets(docs: DataFrame, per_class: int = 1500, max_tokens: int = 250_000, max_chars: int = 50_000,
+                seed: int = 11) -> ChainField:
+    """Fit on at most ``per_class`` documents that a pattern may match and as many others.
+
+    They are chosen by a hash of doc_id from all documents of at most ``max_chars`` characters. All lines
+    with a secret count, and others up to ``max_tokens`` tokens. Without documents the field tags nothing.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(order, "doc_id").limit(sample_rows)
-    # At most ``sample_rows`` ids.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").collect()
-    texts = [r["text"] for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"] or ""))]
-    del rows
+    suspect = docs.select("doc_id", F.col("text").rlike(SUSPECT).cast("int").alias("label"))
+    sample = labelled_sample(docs.where(F.length("text") <= max_chars), suspect, per_class, seed)
+    random = np.random.default_rng(seed)
+    texts, spans, made = [], [], []
+    for text in sample["text"]:
+        known = [(a, b) for _, a, b in pattern_spans(text)]
+        texts.append(text)
+        spans.append(known)
+        made.append(False)
+        if not known:
+            text, known = with_made_secrets(text, random)
+            texts.append(text)
+            spans.append(known)
+            made.append(True)
     features, labels, lengths, size = [], [], [], 0
-    for _, raws in chunks(texts):
+    for first, raws in chunks(texts):
         words = Words(raws, SPACED)
         start, length = _lines(words)
         if not len(start):
             continue
-        label = _token_labels(words, raws)
+        own = slice(first, first + len(raws))
+        label = _token_labels(words, texts[own], spans[own])
         marked = np.add.reduceat(label, start) > 0
         share = mix(words.key[start]) < np.uint64(2**64 // 12)
         # Lines with digits are the ones that look like secrets, so they teach most.
-        digits = np.add.reduceat(words.counts(_CLASSES) & np.uint64(0xFFFF), start) > 0
-        line = np.flatnonzero(marked | ((share | digits) & (size < max_tokens)))
+        digits = np.add.reduceat(words.counts(_DIGIT), start) > 0
+        other = (share | digits) & ~np.array(made[own])[words.text[start]] & (size < max_tokens)
+        line = np.flatnonzero(marked | other)
         token = np.repeat(start[line] - np.cumsum(length[line]) + length[line], length[line]) + np.arange(length[line].sum())
         features.append(_features(words)[token])
         labels.append(label[token])
         lengths.append(length[line])
         size += len(token)
-    move = np.zeros((3, 3), np.float32)
     if not size or not any(x.any() for x in labels):
         emit = np.zeros((BUCKETS, 3), np.float32)
         emit[:, OUTSIDE] = 1
-        return ChainField(emit, move)
+        return ChainField(emit, np.zeros((3, 3), np.float32))
     features, labels, lengths = map(np.concatenate, (features, labels, lengths))
     return fit(features, labels, np.cumsum(lengths) - lengths, lengths, BUCKETS, 3)
 

@@ -42,7 +42,7 @@ def _features(units: np.ndarray) -> np.ndarray:
 
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Chains: sentences, cut at document borders and at a fixed greatest length."""
+    """Chains: sentences, cut at document borders."""
     if not len(words):
         return chains(np.empty(0, bool))
     stops = np.add.reduceat(STOPS[words.data], words.start)

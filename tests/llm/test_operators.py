@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from staywise.llm import fingerprints, pseudonyms, quality_model, quality_rules, secrets, toxicity
+from staywise.llm import chain, fingerprints, pseudonyms, quality_model, quality_rules, secrets, toxicity
 from staywise.llm.chain import ChainField, chains, fit
 from staywise.llm.components import link_components
 from staywise.llm.mixing import fair_targets, mix_sources
@@ -239,9 +239,24 @@ def test_marginals_and_best_path_match_enumeration():
         assert (best[s:s + n] == paths[weight.argmax()]).all()
 
 
-def test_chains_are_cut_and_fitted():
+def test_long_chains_score_as_if_walked_whole(monkeypatch):
+    random = np.random.default_rng(3)
+    field = ChainField(random.normal(size=(40, 3)) * 2, random.normal(size=(3, 3)) * 2)
+    features = random.integers(0, 40, (3000, 2))
+    breaks = np.zeros(3000, bool)
+    breaks[[5, 133, 262, 2900]] = True
+    results = []
+    for block in (128, 9, 5000):
+        monkeypatch.setattr(chain, "BLOCK", block)
+        moves = np.zeros((3, 3))
+        results.append((field.marginals(features, *chains(breaks), moves), moves, field.best(features, *chains(breaks))))
+    for part, whole in zip((*results[0], *results[1]), results[2] * 2, strict=True):
+        assert np.allclose(part, whole)
+
+
+def test_chains_are_fitted():
     start, length = chains(np.zeros(300, bool))
-    assert start.tolist() == [0, 128, 256] and length.sum() == 300
+    assert start.tolist() == [0] and length.tolist() == [300]
     label = np.arange(300) % 2
     field = fit(label[:, None].astype(np.int32), label, start, length, 2, 2)
     assert (field.best(label[:, None].astype(np.int32), start, length) == label).all()
@@ -368,6 +383,20 @@ def test_field_adds_secrets_that_no_pattern_names(spark, empty):
     assert secrets.find_secrets(empty, secrets.fit_secrets(empty)).count() == 0
 
 
+def test_secrets_without_a_pattern_are_found_in_documents_without_any(spark):
+    """The field learns from made secrets where the documents hold none. All credentials are made up."""
+    random = np.random.default_rng(4)
+    plain = [f"{PROSE[i % 60]} seen 2021-03-{i % 28 + 1:02} by a{i}@example.org, call 555-0{i:03} {PROSE[i * 7 % 60]}"
+             for i in range(400)]
+    field = secrets.fit_secrets(spark.createDataFrame(rows(plain), SCHEMA))
+    assert sum(bool(s) for s in secrets.tagged_spans(plain, field)) <= 4
+    codes = ["".join(random.choice(list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"), 16 + i % 30)) for i in range(200)]
+    forms = ("Authorization: Bearer {}", 'passwort = "{}"', "auth={}", "log in with {} today")
+    lines = [f"{PROSE[i % 60]} {forms[i % 4].format(c)} {PROSE[i * 3 % 60]}" for i, c in enumerate(codes)]
+    found = secrets.tagged_spans(lines, field)
+    assert sum(any(c in t[a:b] for _, a, b in s) for t, c, s in zip(lines, codes, found, strict=True)) >= 180
+
+
 # Sharding
 
 def test_cuts_are_minimax():
