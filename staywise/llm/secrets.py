@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm.chain import ChainField, chains, fit
 from staywise.llm.sampling import labelled_sample
+from staywise.llm.tables import stored
 from staywise.llm.words import SPACED, Words, chunks, mix
 
 #: Kinds in the order in which spans with one start are listed.
@@ -153,7 +154,7 @@ def fit_secrets(docs: DataFrame, per_class: int = 1500, max_tokens: int = 250_00
     They are chosen by a hash of doc_id from all documents of at most ``max_chars`` characters. All lines
     with a secret count, and others up to ``max_tokens`` tokens. Without documents the field tags nothing.
     """
-    suspect = docs.select("doc_id", F.col("text").rlike(SUSPECT).cast("int").alias("label"))
+    suspect = stored(docs.select("doc_id", F.col("text").rlike(SUSPECT).cast("int").alias("label")), "suspects")
     sample = labelled_sample(docs.where(F.length("text") <= max_chars), suspect, per_class, seed)
     random = np.random.default_rng(seed)
     texts, spans, made = [], [], []
