@@ -121,3 +121,14 @@ def test_unconvertible_cells_are_set_apart(spark):
         rows, "id long, city string, " + ", ".join(f"{n} string" for n in names)))
     assert [r["id"] for r in clean.collect()] == [0]
     assert sorted(map(tuple, failing.collect())) == [(1, "c", "host_since", "2020-02-31"), (2, "c", "price", "cheap")]
+
+
+def test_row_ids_never_shuffle_the_listings(spark, sf_small):
+    from staywise.sources.listings import read_listings
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_listings(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
