@@ -9,7 +9,7 @@ from staywise.functions import parse_list
 from staywise.operators.cleaning import fill_zero, keep_numeric
 from staywise.operators.diagnostics import actual_vs_predicted, first_rows, residuals_by_bucket
 from staywise.operators.encoders import (distinct_levels, list_labels, multi_hot_columns, one_hot_columns,
-                                         restrict_to, to_long_features)
+                                         restrict_to, to_long_features, top_k_elements)
 from staywise.operators.metrics import metrics_summary, regression_metrics
 from staywise.operators.scaling import fit_scaler
 
@@ -76,3 +76,10 @@ def test_scaler_is_fitted_on_one_set_and_applied_to_another(spark):
     train = spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "a double, b double")
     other = spark.createDataFrame([(9, 5.0, 8.0)], "id int, a double, b double")
     assert tuple(fit_scaler(train, ["a", "b"]).transform(other, keep=["id"]).first()) == (9, 3.0, 1.0)
+
+
+def test_top_elements_are_counted_without_sorting_them(spark):
+    df = spark.createDataFrame([(2**40, ["a"]), (7, [None, "c", "b"]), (9, ["c", "b"])], "id long, l array<string>")
+    top = top_k_elements(df, "l", 3)
+    assert [tuple(r) for r in top.collect()] == [(1, "c", 2), (2, "b", 2), (3, "a", 1)]
+    assert "SortAggregate" not in top._jdf.queryExecution().executedPlan().toString()
