@@ -10,7 +10,7 @@ from staywise.plans.columns import LISTINGS_WITH_IDS_SQL, clean_token_sql
 from staywise.operators.cleaning import dedupe_keep_first, drop_unlabelled
 from staywise.operators.encoders import (category_counts, count_in, distinct_levels,
                                          fold_rare, frequent_levels, list_labels,
-                                         multi_hot_columns, one_hot_columns, restrict_to,
+                                         multi_hot_long, one_hot_columns, restrict_to,
                                          to_long_features, top_k_elements)
 from staywise.plans.listings import (CATEGORY_COLUMNS, RARE_THRESHOLD, TOP_AMENITIES,
                                      fit_listing_encoders, parse_lists)
@@ -50,14 +50,14 @@ def restrict_amenities_to_top(spark: SparkSession, sf_dir: str, k: int = TOP_AME
 def amenity_multi_hot(spark: SparkSession, sf_dir: str, k: int = TOP_AMENITIES) -> DataFrame:
     df = _amenities(spark, sf_dir)
     vocab = sorted(r["item"] for r in top_k_elements(df, "amenities", k).collect())
-    return to_long_features(df, ["id"], multi_hot_columns("amenities", vocab))
+    return multi_hot_long(df, ["id"], "amenities", vocab)
 
 
 def verification_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = read_listings(spark, sf_dir).select(
         "id", parse_list("host_verifications").alias("host_verifications"))
     labels = list_labels(df, "host_verifications")
-    return to_long_features(df, ["id"], multi_hot_columns("host_verifications", labels))
+    return multi_hot_long(df, ["id"], "host_verifications", labels)
 
 
 def property_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staywise.functions import parse_list
 from staywise.operators.cleaning import fill_zero, keep_numeric
 from staywise.operators.diagnostics import actual_vs_predicted, first_rows, residuals_by_bucket
-from staywise.operators.encoders import (distinct_levels, list_labels, multi_hot_columns, one_hot_columns,
-                                         restrict_to, to_long_features, top_k_elements)
+from staywise.operators.encoders import (distinct_levels, list_labels, multi_hot_array, multi_hot_columns,
+                                         multi_hot_long, one_hot_columns, restrict_to, to_long_features,
+                                         top_k_elements)
 from staywise.operators.metrics import metrics_summary, regression_metrics
 from staywise.operators.scaling import fit_scaler
 
@@ -83,3 +84,13 @@ def test_top_elements_are_counted_without_sorting_them(spark):
     top = top_k_elements(df, "l", 3)
     assert [tuple(r) for r in top.collect()] == [(1, "c", 2), (2, "b", 2), (3, "a", 1)]
     assert "SortAggregate" not in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_multi_hot_makes_each_list_once(spark):
+    df = spark.createDataFrame([(1, "b,a,b"), (2, None), (3, "c")], "id long, t string").select(
+        "id", F.split("t", ",").alias("l"))
+    long = multi_hot_long(df, ["id"], "l", ["a", "b"])
+    assert sorted(tuple(r) for r in long.collect()) == [
+        (1, "l_a", 1), (1, "l_b", 1), (2, "l_a", 0), (2, "l_b", 0), (3, "l_a", 0), (3, "l_b", 0)]
+    flags = df.select(multi_hot_array("l", ["a", "b"]))
+    assert "array_contains(lambda" in flags._jdf.queryExecution().optimizedPlan().toString()
