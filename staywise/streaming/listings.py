@@ -86,7 +86,8 @@ def ingest_batch(batch: DataFrame, bronze: str, quarantine: str, batch_id: int)
               for c in INGEST_DATES]
     checks.append(F.when(~price.rlike(NUMBER_PATTERN),
                          F.struct(F.lit("price").alias("column"), F.col("price").alias("raw_value"))))
-    tagged = batch.withColumn("_bad", F.filter(F.array(*checks), lambda x: x.isNotNull())).persist()
+    # Only what is written is cached, not the long texts.
+    tagged = batch.select(*BRONZE_COLUMNS, F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("_bad")).persist()
     good = tagged.where(F.size("_bad") == 0).select(
         "city", "listing_id", "host_id",
         *[F.try_to_date(c, "yyyy-MM-dd").alias(c) for c in INGEST_DATES],

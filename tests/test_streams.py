@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywise.sources.listings import LA, LISTING_SCHEMA, NY
-from staywise.streaming.listings import dedupe_stream, ingest
+from staywise.streaming.listings import dedupe_stream, ingest, ingest_batch
 
 
 def arrive(spark, sf_small, folder, parts):
@@ -41,3 +41,13 @@ def test_prices_with_other_marks_go_to_quarantine(spark, tmp_path):
     apart = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert sorted((r["column"], r["raw_value"]) for r in apart.collect()) == [
         ("last_scraped", "2025-02-30"), ("price", "$"), ("price", "50%")]
+
+
+def test_ingestion_leaves_texts_that_it_does_not_write_unread(spark, tmp_path):
+    # A made-up listing whose description cannot be read.
+    one = spark.createDataFrame([("$9", "2025-01-01")], "price string, last_scraped string").select(
+        "*", F.lit(LA).alias("city"), F.raise_error(F.lit("was read")).cast("string").alias("description"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA
+          if f.name not in ("price", "last_scraped", "description")])
+    ingest_batch(one, str(tmp_path / "bronze"), str(tmp_path / "quarantine"), 0)
+    assert [r["price"] for r in spark.read.parquet(str(tmp_path / "bronze/batch=0")).collect()] == [9.0]
