@@ -13,13 +13,13 @@ SEEN = "seen"
 def build_versions(records: DataFrame, keys: Sequence[str], at: str, row_id: str = "id") -> DataFrame:
     """One row per version: the keys, ``version`` from 1, valid_from, valid_to, ``seen`` and the values.
 
-    Of several records of one key and date the one with the lowest ``row_id`` counts; they are folded
-    before the shuffle, so a key's window holds one row per date. A record opens a version if any other
+    Of several records of one key and date the one with the lowest ``row_id`` counts; a key's window
+    holds one row per date. Records are shuffled once, by key. A record opens a version if any other
     column differs from the record before it (null equals null). ``seen`` keeps the dates and row ids
     behind a version, so that records can still be added between them. ``at`` is ISO date text.
     """
     values = [c for c in records.columns if c not in (*keys, at, row_id)]
-    dated = records.groupBy(*keys, at).agg(
+    dated = records.repartition(*keys).groupBy(*keys, at).agg(
         F.min(row_id).alias(row_id), F.min_by(F.struct(*values), row_id).alias("_values"))
     by_date = Window.partitionBy(*keys).orderBy(at)
     opens = F.row_number().over(by_date).eqNullSafe(1) | ~F.col("_values").eqNullSafe(F.lag("_values").over(by_date))

@@ -63,3 +63,11 @@ def test_rows_are_predicted_without_their_host(spark, tmp_path):
     assert metrics["mean", None]["rmse"] > 1 and len(metrics) == 2 * (len(means) + 1)
     with pytest.raises(ValueError, match="two hosts"):
         cross_validate(processed, rows.withColumn("host_id", F.lit(1)), str(tmp_path / "b"))
+
+
+def test_versions_shuffle_their_records_once(spark):
+    records = spark.createDataFrame([(1, "2024-01-01", 0, "a")], "listing long, day string, id long, text string")
+    versions = build_versions(records, ["listing"], "day")
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert versions.count() == 1
